@@ -30,7 +30,8 @@ def write_csv_report(df: DataFrame, path: str) -> None:
     """Write ``df`` as comma-separated text with one header line, replacing earlier output.
 
     Fields holding a comma, a quote or a line break are quoted, quotes are
-    doubled, and nulls are written as empty fields.
+    doubled, nulls are written as empty fields, and leading or trailing
+    spaces are kept as data.
     """
     (df.write.mode("overwrite")
      .option("header", True)
@@ -38,6 +39,8 @@ def write_csv_report(df: DataFrame, path: str) -> None:
      .option("escape", '"')
      .option("nullValue", "")
      .option("emptyValue", '""')
+     .option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False)
      .csv(path))
 
 
