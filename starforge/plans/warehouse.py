@@ -299,3 +299,45 @@ def read_landed_star(spark: SparkSession, out: str, name: str) -> DataFrame:
 def land_star_files(spark: SparkSession, root: str) -> DataFrame:
     """Land the star's dimensions as JSON lines and its fact as Avro, then read them back."""
     return land_star(Tables(spark, root), work_dir(spark, "landed_star"))
+
+
+# ---------------------------------------------------------------- reports over the published star
+def read_star(spark: SparkSession, out: str) -> dict[str, DataFrame]:
+    """The published star tables under ``out``, read with their declared schemas."""
+    return {name: spark.read.schema(STAR_SCHEMAS[name]).parquet(f"{out}/{name}")
+            for name in STAR_TABLES}
+
+
+def warehouse_supplier_pricing(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the star, then answer the supplier pricing report from the published files."""
+    from starforge.plans.pricing import supplier_pricing_star
+
+    out = work_dir(spark, "warehouse")
+    build_warehouse(Tables(spark, root), out).collect()
+    star_tables = read_star(spark, out)
+    return supplier_pricing_star(star_tables["fact_lineitem"], star_tables["dim_supplier"],
+                                 star_tables["dim_customer"])
+
+
+def fact_reference_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the star and return the fact rows whose dimension reference is missing."""
+    out = work_dir(spark, "warehouse")
+    build_warehouse(Tables(spark, root), out).collect()
+    return audit_findings(spark, out)["foreign_keys"]
+
+
+FACT_REFERENCE_AUDIT_SQL = f"""
+WITH {CURRENT_LINES_SQL},
+fact AS (SELECT l.l_suppkey AS supplier_key, o.o_custkey AS customer_key, l.l_shipdate AS ship_date
+         FROM current_lines l JOIN src_orders o ON l.l_orderkey = o.o_orderkey),
+ds AS (SELECT s.s_suppkey FROM src_supplier s JOIN nation n ON s.s_nationkey = n.n_nationkey),
+dc AS (SELECT c.c_custkey FROM src_customer c JOIN nation n ON c.c_nationkey = n.n_nationkey)
+SELECT 'fact_lineitem.supplier_key->dim_supplier' AS reference,
+       CAST(supplier_key AS VARCHAR) AS missing_key, count(*) AS child_rows
+FROM fact WHERE supplier_key IS NOT NULL AND supplier_key NOT IN (SELECT s_suppkey FROM ds)
+GROUP BY supplier_key
+UNION ALL
+SELECT 'fact_lineitem.customer_key->dim_customer', CAST(customer_key AS VARCHAR), count(*)
+FROM fact WHERE customer_key IS NOT NULL AND customer_key NOT IN (SELECT c_custkey FROM dc)
+GROUP BY customer_key
+"""

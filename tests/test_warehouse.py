@@ -106,3 +106,11 @@ def test_csv_report_quotes_awkward_names(spark, tmp_path):
         df.collect(), key=lambda r: r.count_order)
     header = open(next((tmp_path / "csv").glob("part-*.csv"))).readline().strip()
     assert header == "n_name,s_name,count_order"
+
+
+@pytest.mark.parametrize("job,sql", [
+    (warehouse.warehouse_supplier_pricing, pricing.SUPPLIER_PRICING_REPORT_SQL),
+    (warehouse.fact_reference_audit, warehouse.FACT_REFERENCE_AUDIT_SQL),
+], ids=["warehouse_supplier_pricing", "fact_reference_audit"])
+def test_published_star_queries(spark, odd, duck_odd, job, sql):
+    assert_same_rows(job(spark, odd), duck_odd.execute(sql).fetchall())
