@@ -10,12 +10,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starforge.schemas import SOURCE_SCHEMAS, conform
+from starforge.schemas import SOURCE_SCHEMAS
 
 
-def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """Read a Parquet table or folder."""
-    return spark.read.parquet(path)
+def scan_parquet(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """Read a Parquet table or folder, with ``schema`` when it is known.
+
+    A declared schema spares Spark the job that reads file footers to
+    infer one, which on small tables costs more than the query itself.
+    """
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(path)
 
 
 class Tables:
@@ -35,11 +40,8 @@ class Tables:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._cache:
-            df = scan_parquet(self.spark, self.path(name))
             schema = SOURCE_SCHEMAS.get(name)
-            if schema is not None:
-                df = conform(df, schema)
-            self._cache[name] = df
+            self._cache[name] = scan_parquet(self.spark, self.path(name), schema)
         return self._cache[name]
 
     def __getattr__(self, name: str) -> DataFrame:
