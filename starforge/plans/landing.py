@@ -28,23 +28,31 @@ def convert_landing(lines: DataFrame, out: str, folders=tuple(LANDINGS)) -> Data
 
     Writes ``out/<folder>`` (typed records with file name, line number and
     landing time, repeats kept) and ``out/<folder>_rejects`` (unparsable
-    lines with where they came from). A folder without lines raises before
-    anything of it is written, so its earlier output stays intact. Returns
-    per folder: files, parsed rows, rejects and skipped empty lines.
+    lines with where they came from). Each line is parsed once: the
+    classified lines are staged under ``out/_staging/<folder>``, partitioned
+    by status, and the table, the rejects and the totals are read from
+    their own partitions. A folder without lines raises before anything of
+    it is written, so its earlier output stays intact. Returns per folder:
+    files, parsed rows, rejects and skipped empty lines.
     """
+    spark = lines.sparkSession
     totals = []
     for folder in folders:
         landing = LANDINGS[folder]
         if lines.where(F.col("folder") == folder).limit(1).count() == 0:
             raise ValueError(f"landing folder {folder!r} has no lines; nothing was written")
-        classified = parse_lines(lines, landing)
-        records = classified.where(F.col("status") == "parsed").drop("status", "line")
-        rejects = (classified.where(F.col("status") == "rejected")
-                   .select("folder", "file_name", "line_no", "line", "landed_at",
-                           F.lit("unparsable").alias("reason")))
-        replace_parquet(records, f"{out}/{folder}")
-        replace_parquet(rejects, f"{out}/{folder}_rejects")
-        totals.append(classified.groupBy("folder").agg(
+        classified = parse_lines(lines, landing).withColumn(
+            "line", F.when(F.col("status") == "rejected", F.col("line")))
+        stage = f"{out}/_staging/{folder}"
+        replace_parquet(classified, stage, partition_by=["status"])
+        staged = spark.read.parquet(stage)
+        replace_parquet(staged.where(F.col("status") == "parsed").drop("status", "line"),
+                        f"{out}/{folder}")
+        replace_parquet(staged.where(F.col("status") == "rejected")
+                        .select("folder", "file_name", "line_no", "line", "landed_at",
+                                F.lit("unparsable").alias("reason")),
+                        f"{out}/{folder}_rejects")
+        totals.append(staged.groupBy("folder").agg(
             F.count_distinct("file_name").alias("files"),
             F.count(F.when(F.col("status") == "parsed", 1)).alias("rows"),
             F.count(F.when(F.col("status") == "rejected", 1)).alias("rejects"),

@@ -11,6 +11,7 @@ that lack a column contribute nulls for it.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -102,12 +103,23 @@ def classify(head: bytes) -> str:
     return "json_array" if text.startswith(b"[") else "json_lines"
 
 
-def classify_folder(spark: SparkSession, folder: str) -> dict[str, list[str]]:
-    """Group the files of ``folder`` by detected format."""
+def classify_folder(spark: SparkSession, folder: str,
+                    readers: int = 32) -> dict[str, list[str]]:
+    """Group the files of ``folder`` by detected format.
+
+    File heads are read concurrently (``readers`` at a time), since each
+    read is a round trip to the file system and folders hold many files.
+    """
     groups: dict[str, list[str]] = {"avro": [], "json_array": [], "json_lines": [], "empty": []}
-    for path, length in list_files(spark, folder):
-        kind = "empty" if length == 0 else classify(_head(spark, path, HEAD_BYTES))
-        groups[kind].append(path)
+    files = list_files(spark, folder)
+
+    def kind(entry: tuple[str, int]) -> str:
+        path, length = entry
+        return "empty" if length == 0 else classify(_head(spark, path, HEAD_BYTES))
+
+    with ThreadPoolExecutor(max_workers=max(1, min(readers, len(files)))) as pool:
+        for (path, _), k in zip(files, pool.map(kind, files)):
+            groups[k].append(path)
     return groups
 
 
