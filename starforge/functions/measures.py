@@ -31,6 +31,11 @@ def charge(price: str = "l_extendedprice", discount: str = "l_discount", tax: st
     return discounted_price(price, discount) * (F.lit(1) + F.col(tax))
 
 
+def shipped_by(cutoff, ship_date: str = "l_shipdate") -> Column:
+    """Lines shipped on or before ``cutoff``; a null ship date never qualifies."""
+    return F.col(ship_date) <= F.lit(cutoff)
+
+
 def mean(total: Column, count: Column) -> Column:
     """Exact sum as double over a count; null when nothing was counted."""
     return F.try_divide(total.cast("double"), count.cast("double"))

@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 LINE_KEY = ("l_orderkey", "l_linenumber")
@@ -34,6 +34,24 @@ TIE_BREAK_ORDER = (
 )
 
 
+def dedup_by_key(df: DataFrame, keys: Iterable[str],
+                 order_by: Iterable[Column] | None = None) -> DataFrame:
+    """One row per key value.
+
+    Without ``order_by`` any one row per key survives (``dropDuplicates``,
+    a hash aggregate with a map-side combine). With ``order_by`` the first
+    row in that order survives, deterministically: a ``row_number() == 1``
+    window that Spark plans with a partial limit in every map task before
+    the shuffle and the final limit after it.
+    """
+    keys = list(keys)
+    if order_by is None:
+        return df.dropDuplicates(keys)
+    window = Window.partitionBy(*keys).orderBy(*order_by)
+    return (df.withColumn("_dedup_rank", F.row_number().over(window))
+            .where(F.col("_dedup_rank") == 1).drop("_dedup_rank"))
+
+
 def current_lines(lines: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
     """One row per line key holding the line's current version.
 
@@ -48,13 +66,7 @@ def current_lines(lines: DataFrame, columns: Iterable[str] | None = None) -> Dat
     needed = list(LINE_KEY) + list(dict.fromkeys(list(VERSION_ORDER) + keep))
     ties = [c for c in TIE_BREAK_ORDER if c in keep]
     order = [F.col(c).desc_nulls_last() for c in list(VERSION_ORDER) + ties]
-    window = Window.partitionBy(*LINE_KEY).orderBy(*order)
-    return (
-        lines.select(*needed)
-        .withColumn("_version_rank", F.row_number().over(window))
-        .where(F.col("_version_rank") == 1)
-        .select(*LINE_KEY, *keep)
-    )
+    return dedup_by_key(lines.select(*needed), LINE_KEY, order).select(*LINE_KEY, *keep)
 
 
 def offers(partsupp: DataFrame, columns: Iterable[str] = ()) -> DataFrame:

@@ -15,7 +15,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.functions.measures import PRICING_SELECT_SQL, pricing_final, pricing_partials
+from starforge.functions.measures import (PRICING_SELECT_SQL, pricing_final, pricing_partials,
+                                          shipped_by)
 from starforge.operators.current import CURRENT_LINES_SQL, current_lines, offers
 from starforge.operators.star import dim_supplier, valid_customer_keys
 from starforge.sources.tables import Tables
@@ -58,7 +59,7 @@ def customer_nation_pricing_tables(tables: Tables, cutoff: dt.date = SHIP_CUTOFF
     """
     cur = current_lines(tables.src_lineitem,
                         ["l_partkey", "l_suppkey", "l_shipdate", *MEASURE_COLUMNS])
-    cur = cur.where(F.col("l_shipdate") <= F.lit(cutoff))
+    cur = cur.where(shipped_by(cutoff))
     orders = tables.src_orders.select("o_orderkey", "o_custkey")
     cust = tables.src_customer.select("c_custkey", "c_nationkey")
     nation = F.broadcast(tables.nation.select("n_nationkey", "n_name"))
@@ -81,7 +82,7 @@ def customer_nation_pricing_star_tables(tables: Tables, cutoff: dt.date = SHIP_C
     The catalogue is not consulted; the supplier must have a nation.
     """
     cur = current_lines(tables.src_lineitem, ["l_suppkey", "l_shipdate", *MEASURE_COLUMNS])
-    cur = cur.where(F.col("l_shipdate") <= F.lit(cutoff))
+    cur = cur.where(shipped_by(cutoff))
     orders = tables.src_orders.select("o_orderkey", "o_custkey")
     cust = tables.src_customer.select("c_custkey", "c_nationkey")
     nation = F.broadcast(tables.nation.select("n_nationkey", "n_name"))
@@ -99,7 +100,7 @@ def pricing_summary_by_status_tables(tables: Tables, cutoff: dt.date = SHIP_CUTO
     """Pricing summary per return flag and line status of lines shipped by ``cutoff``."""
     cur = current_lines(tables.src_lineitem,
                         ["l_returnflag", "l_linestatus", "l_shipdate", *MEASURE_COLUMNS])
-    cur = cur.where(F.col("l_shipdate") <= F.lit(cutoff))
+    cur = cur.where(shipped_by(cutoff))
     return pricing_final(pricing_partials(cur, ["l_returnflag", "l_linestatus"]),
                          ["l_returnflag", "l_linestatus"])
 

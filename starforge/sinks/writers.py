@@ -50,3 +50,19 @@ def write_json_lines(df: DataFrame, path: str, max_records_per_file: int | None
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", max_records_per_file)
     writer.json(path)
+
+
+def sink_landing(tables: dict[str, DataFrame], root: str, fmt: str,
+                 max_records_per_file: int | None = None) -> None:
+    """Write each table to ``root/<name>`` in ``fmt`` (a Spark source name), replacing it.
+
+    ``max_records_per_file`` caps records per file, so readers downstream
+    see files of a bounded size whatever the table's size.
+    """
+    for name, df in tables.items():
+        writer = df.write.mode("overwrite").format(fmt)
+        if fmt == "json":
+            writer = writer.option("ignoreNullFields", False)
+        if max_records_per_file:
+            writer = writer.option("maxRecordsPerFile", max_records_per_file)
+        writer.save(f"{root}/{name}")
