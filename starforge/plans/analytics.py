@@ -180,3 +180,34 @@ SELECT s.s_suppkey, s.s_name, count(*) AS lines,
 FROM current_lines l JOIN src_supplier s ON l.l_suppkey = s.s_suppkey
 GROUP BY s.s_suppkey, s.s_name
 """
+
+
+def late_lines_by_ship_mode(spark: SparkSession, root: str) -> DataFrame:
+    """Share of current lines received after their commit date, per ship mode and ship year.
+
+    Lines without a ship date, commit date or receipt date are left out;
+    a null ship mode is its own group.
+    """
+    t = Tables(spark, root)
+    cur = current_lines(t.src_lineitem, ["l_shipmode", "l_shipdate", "l_commitdate",
+                                         "l_receiptdate"])
+    known = cur.where(F.col("l_shipdate").isNotNull() & F.col("l_commitdate").isNotNull()
+                      & F.col("l_receiptdate").isNotNull())
+    late = F.col("l_receiptdate") > F.col("l_commitdate")
+    per = known.groupBy("l_shipmode", F.year("l_shipdate").alias("ship_year")).agg(
+        F.count(F.lit(1)).alias("lines"), F.count(F.when(late, 1)).alias("late_lines"))
+    return per.select("l_shipmode", "ship_year", "lines", "late_lines",
+                      (F.col("late_lines").cast("double") / F.col("lines").cast("double"))
+                      .alias("late_rate"))
+
+
+LATE_LINES_BY_SHIP_MODE_SQL = f"""
+WITH {CURRENT_LINES_SQL}
+SELECT l_shipmode, CAST(year(l_shipdate) AS INTEGER) AS ship_year, count(*) AS lines,
+       count(*) FILTER (WHERE l_receiptdate > l_commitdate) AS late_lines,
+       CAST(count(*) FILTER (WHERE l_receiptdate > l_commitdate) AS DOUBLE) / count(*)
+         AS late_rate
+FROM current_lines
+WHERE l_shipdate IS NOT NULL AND l_commitdate IS NOT NULL AND l_receiptdate IS NOT NULL
+GROUP BY 1, 2
+"""

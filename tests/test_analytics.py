@@ -10,6 +10,7 @@ CASES = [
     (analytics.top_suppliers_per_nation, analytics.TOP_SUPPLIERS_PER_NATION_SQL),
     (analytics.customer_order_summary, analytics.CUSTOMER_ORDER_SUMMARY_SQL),
     (analytics.late_delivery_by_supplier, analytics.LATE_DELIVERY_BY_SUPPLIER_SQL),
+    (analytics.late_lines_by_ship_mode, analytics.LATE_LINES_BY_SHIP_MODE_SQL),
 ]
 IDS = [c[0].__name__ for c in CASES]
 

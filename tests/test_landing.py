@@ -83,3 +83,24 @@ def test_dedup_is_idempotent_on_output_plus_input(spark, sf0001):
     twice = landing.dedup_landed(lines.unionByName(lines))
     key = ["folder", "entity_key", "name", "nation_name", "acctbal", "phone"]
     assert sorted(once.select(*key).collect()) == sorted(twice.select(*key).collect())
+
+
+def test_landing_again_leaves_landed_pricing_unchanged(spark, sf001, tmp_path):
+    import shutil
+    root = str(tmp_path / "relanded")
+    shutil.copytree(sf001, root, ignore=shutil.ignore_patterns("documents*", "pages*",
+                                                               "conversations*", "embeddings*"))
+    lines = spark.read.parquet(f"{sf001}/landing_json.parquet")
+    # Made-up rerun: every landed line is landed once more, a day later, under new file names.
+    again = (lines.withColumn("landed_at", F.col("landed_at") + F.expr("INTERVAL 1 DAY"))
+             .withColumn("file_name", F.concat(F.col("file_name"), F.lit("-rerun"))))
+    lines.unionByName(again).write.mode("overwrite").parquet(f"{root}/landing_json.parquet")
+    before = landing.landed_supplier_pricing(spark, sf001)
+    after = landing.landed_supplier_pricing(spark, root)
+    assert before.count() > 0
+    assert before.exceptAll(after).count() == 0 and after.exceptAll(before).count() == 0
+    doubled = {r.entity_key: r.landings for r in landing.dedup_landed_dimensions(spark, root)
+               .where("folder = 'dim_supplier'").collect()}
+    once = {r.entity_key: r.landings for r in landing.dedup_landed_dimensions(spark, sf001)
+            .where("folder = 'dim_supplier'").collect()}
+    assert doubled == {k: 2 * v for k, v in once.items()}
