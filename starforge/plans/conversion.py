@@ -7,13 +7,14 @@ sources, so the work splits by file and by block across the cluster.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starforge.schemas import SRC_CUSTOMER, SRC_LINEITEM, SRC_ORDERS
 from starforge.sinks.writers import write_json_lines
 from starforge.sources.delimited import scan_delimited
-from starforge.sources.files import scan_avro, scan_mixed_folder
+from starforge.sources.files import list_files, scan_avro, scan_mixed_folder
 
 
 def convert_avro_to_json(spark: SparkSession, src: str, out: str,
@@ -42,3 +43,22 @@ def read_lineitem_extract(spark: SparkSession, paths: list[str] | str) -> DataFr
 def read_customer_landing(spark: SparkSession, folder: str) -> DataFrame:
     """A customer landing folder of mixed Avro and JSON files, read into the declared schema."""
     return scan_mixed_folder(spark, folder, SRC_CUSTOMER)
+
+
+def compact_to_parquet(spark: SparkSession, folder: str, out: str,
+                       schema: T.StructType) -> tuple[int, int]:
+    """Merge a landing folder's many small files into one Parquet table at ``out``.
+
+    Reads the folder by content (Avro, JSON arrays, JSON lines), rebalances
+    the rows into evenly sized partitions and replaces ``out``. A folder
+    with no records raises before anything is written, so earlier output
+    stays. Returns (files read, rows written); the row total is observed
+    during the write, not counted by a second pass.
+    """
+    files = [p for p, n in list_files(spark, folder) if n > 0]
+    if not files:
+        raise ValueError(f"no records found in {folder}; {out} left as it was")
+    rows = scan_mixed_folder(spark, folder, schema).hint("rebalance")
+    obs = Observation("compacted")
+    rows.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(out)
+    return len(files), int(obs.get["rows"])

@@ -114,3 +114,11 @@ def test_sink_landing_round_trip(spark, tmp_path):
     back = spark.read.schema(df.schema).json(str(tmp_path / "t"))
     assert sorted(back.collect()) == sorted(df.collect())
     assert back.select(F.col("_metadata.file_path")).distinct().count() >= 3
+
+
+def test_star_join_drops_null_and_unknown_keys(spark):
+    from starforge.operators.star import star_join
+    fact = spark.createDataFrame([(1, 10), (2, 11), (3, None), (4, 99)], "id int, s int")
+    dim = spark.createDataFrame([(10, "a"), (11, "b")], "sk int, name string")
+    joined = star_join(fact, {"supplier": dim}, {"supplier": ("s", "sk")})
+    assert sorted((r.id, r.name) for r in joined.collect()) == [(1, "a"), (2, "b")]

@@ -85,3 +85,29 @@ def test_avro_to_json_round_trip(spark, tmp_path):
     got = sorted((r.k, r.name, None if r.amount is None else str(r.amount)) for r in back.collect())
     assert got == [(1, "Ünïcode", "1.25"), (2, None, None)]
     assert any(os.listdir(tmp_path / "json"))
+
+
+def test_compact_folder_reports_files_and_rows(spark, tmp_path):
+    land = tmp_path / "land"
+    land.mkdir()
+    for i in range(5):
+        (land / f"f{i}").write_text("".join(f'{{"k": {i * 10 + j}}}\n' for j in range(7)))
+    (land / "empty").write_text("")
+    out = str(tmp_path / "out")
+    files_read, rows = conversion.compact_to_parquet(spark, str(land), out, SCHEMA)
+    assert (files_read, rows) == (5, 35)
+    assert spark.read.parquet(out).count() == 35
+
+
+def test_compact_empty_folder_keeps_old_output(spark, tmp_path):
+    land = tmp_path / "land"
+    land.mkdir()
+    (land / "a").write_text('{"k": 1}\n')
+    out = str(tmp_path / "out")
+    conversion.compact_to_parquet(spark, str(land), out, SCHEMA)
+    empty = tmp_path / "empty"
+    empty.mkdir()
+    (empty / "nothing").write_text("")
+    with pytest.raises(ValueError):
+        conversion.compact_to_parquet(spark, str(empty), out, SCHEMA)
+    assert spark.read.parquet(out).count() == 1
