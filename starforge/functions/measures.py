@@ -76,29 +76,21 @@ def pricing_partials(lines: DataFrame, by: list[str]) -> DataFrame:
 def pricing_final(partials: DataFrame, by: list[str]) -> DataFrame:
     """Combine partials per ``by`` into the ten-column pricing summary.
 
-    Sums of all-null groups stay null; ``count_order`` counts lines.
+    Sums of all-null groups stay null; ``count_order`` counts lines. The
+    final expressions sit inside the one aggregation.
     """
-    sums = partials.groupBy(*by).agg(
-        F.sum("p_sum_qty").alias("p_sum_qty"),
-        F.sum("p_sum_price").alias("p_sum_price"),
-        F.sum("p_sum_disc_price").alias("p_sum_disc_price"),
-        F.sum("p_sum_charge").alias("p_sum_charge"),
-        F.sum("p_sum_disc").alias("p_sum_disc"),
-        F.sum("p_n_qty").alias("p_n_qty"),
-        F.sum("p_n_price").alias("p_n_price"),
-        F.sum("p_n_disc").alias("p_n_disc"),
-        F.sum("p_lines").alias("p_lines"),
-    )
-    return sums.select(
-        *by,
-        F.col("p_sum_qty").cast(SUM_QTY).alias("sum_qty"),
-        F.col("p_sum_price").cast(SUM_PRICE).alias("sum_base_price"),
-        F.col("p_sum_disc_price").cast(SUM_DISC_PRICE).alias("sum_disc_price"),
-        F.col("p_sum_charge").cast(SUM_CHARGE).alias("sum_charge"),
-        mean(F.col("p_sum_qty"), F.col("p_n_qty")).alias("avg_qty"),
-        mean(F.col("p_sum_price"), F.col("p_n_price")).alias("avg_price"),
-        mean(F.col("p_sum_disc"), F.col("p_n_disc")).alias("avg_disc"),
-        F.col("p_lines").cast("bigint").alias("count_order"),
+    def total(c: str) -> Column:
+        return F.sum(c)
+
+    return partials.groupBy(*by).agg(
+        total("p_sum_qty").cast(SUM_QTY).alias("sum_qty"),
+        total("p_sum_price").cast(SUM_PRICE).alias("sum_base_price"),
+        total("p_sum_disc_price").cast(SUM_DISC_PRICE).alias("sum_disc_price"),
+        total("p_sum_charge").cast(SUM_CHARGE).alias("sum_charge"),
+        mean(total("p_sum_qty"), total("p_n_qty")).alias("avg_qty"),
+        mean(total("p_sum_price"), total("p_n_price")).alias("avg_price"),
+        mean(total("p_sum_disc"), total("p_n_disc")).alias("avg_disc"),
+        total("p_lines").cast("bigint").alias("count_order"),
     )
 
 

@@ -48,8 +48,9 @@ def dedup_by_key(df: DataFrame, keys: Iterable[str],
     if order_by is None:
         return df.dropDuplicates(keys)
     window = Window.partitionBy(*keys).orderBy(*order_by)
-    return (df.withColumn("_dedup_rank", F.row_number().over(window))
-            .where(F.col("_dedup_rank") == 1).drop("_dedup_rank"))
+    cols = df.columns
+    ranked = df.select(*cols, F.row_number().over(window).alias("_dedup_rank"))
+    return ranked.where(F.col("_dedup_rank") == 1).select(*cols)
 
 
 def current_lines(lines: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
