@@ -67,3 +67,8 @@ def test_only_fixed_size_tables_are_broadcast_by_hint(spark, sf0001, job):
         for ln in scans:
             cols = ln[ln.index("[") + 1: ln.index("]")].split(",")
             assert all(c.strip().startswith(("n_", "r_")) for c in cols), ln
+
+
+def test_top_three_per_nation_is_limited_before_the_shuffle(spark, sf0001):
+    plan = plan_of(analytics.top_suppliers_per_nation(spark, sf0001))
+    assert "WindowGroupLimit" in plan and "Partial" in plan
