@@ -24,7 +24,7 @@ def scan_parquet(spark: SparkSession, path: str, schema=None) -> DataFrame:
 
 
 class Tables:
-    """Lazy access to the tables stored as ``<root>/<name>.parquet``.
+    """Lazy access to the tables stored as ``<root>/<name>.parquet`` (or ``<root>/<name>``).
 
     ``tables.src_lineitem`` or ``tables["src_lineitem"]`` returns the table
     conformed to its declared schema; unknown names are read as stored.
@@ -36,7 +36,19 @@ class Tables:
         self._cache: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
-        return f"{self.root}/{name}.parquet"
+        """``<root>/<name>.parquet``, or the folder ``<root>/<name>`` when only that exists.
+
+        The second form is what the ingest and warehouse jobs write, so any
+        job can run over their conformed output as well as over raw extracts.
+        """
+        plain = f"{self.root}/{name}.parquet"
+        folder = f"{self.root}/{name}"
+        jvm = self.spark._jvm
+        p = jvm.org.apache.hadoop.fs.Path(plain)
+        fs = p.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        if not fs.exists(p) and fs.exists(jvm.org.apache.hadoop.fs.Path(folder)):
+            return folder
+        return plain
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._cache:

@@ -1,4 +1,5 @@
 import math
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -114,3 +115,19 @@ def test_csv_report_quotes_awkward_names(spark, tmp_path):
 ], ids=["warehouse_supplier_pricing", "fact_reference_audit"])
 def test_published_star_queries(spark, odd, duck_odd, job, sql):
     assert_same_rows(job(spark, odd), duck_odd.execute(sql).fetchall())
+
+
+def test_reports_run_over_ingested_tables(spark, odd, duck_odd, tmp_path):
+    import shutil
+    out = str(tmp_path / "ingested")
+    warehouse.ingest(Tables(spark, odd), out).collect()
+    for name in ("nation", "region"):
+        src = f"{odd}/{name}.parquet"
+        if os.path.isdir(src):
+            shutil.copytree(src, f"{out}/{name}.parquet")
+        else:
+            shutil.copy(src, out)
+    # Ingest keeps current lines whose order exists, so the report over the conformed
+    # tables equals the report over the raw extracts.
+    assert_same_rows(pricing.supplier_pricing_report(spark, out),
+                     duck_odd.execute(pricing.SUPPLIER_PRICING_REPORT_SQL).fetchall())
