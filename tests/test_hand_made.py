@@ -122,3 +122,38 @@ def test_star_join_drops_null_and_unknown_keys(spark):
     dim = spark.createDataFrame([(10, "a"), (11, "b")], "sk int, name string")
     joined = star_join(fact, {"supplier": dim}, {"supplier": ("s", "sk")})
     assert sorted((r.id, r.name) for r in joined.collect()) == [(1, "a"), (2, "b")]
+
+
+def test_suppliers_sharing_name_and_nation_form_one_row(spark, two_nations, tmp_path):
+    import shutil
+    root = str(tmp_path / "twins")
+    shutil.copytree(two_nations, root)
+    _write(spark, root, "src_supplier", schemas.SRC_SUPPLIER,
+           [(7, "S", "addr", 0, "10-1", D("1.00"), "c"), (8, "S", "other", 0, None, None, None)])
+    lines = spark.read.parquet(f"{two_nations}/src_lineitem.parquet")
+    lines.unionByName(lines.where("l_orderkey = 100").withColumn("l_suppkey", F.lit(8).cast("bigint"))
+                      .withColumn("l_linenumber", F.lit(2))) \
+        .write.mode("overwrite").parquet(f"{root}/src_lineitem.parquet")
+    got = _rows(pricing.supplier_pricing_report(spark, root))
+    assert list(got) == [("A", "S")]
+    assert got[("A", "S")][7] == 4 and got[("A", "S")][0] == D("70.00")
+
+
+def test_report_counts_every_star_line_once(spark, sf001):
+    from starforge.operators.star import star_lines
+    from starforge.sources.tables import Tables
+    report = pricing.supplier_pricing_report(spark, sf001)
+    total = report.agg(F.sum("count_order")).first()[0]
+    assert total == star_lines(Tables(spark, sf001), []).count()
+
+
+def test_results_do_not_depend_on_partition_count(spark, sf001):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        few = pricing.customer_nation_pricing(spark, sf001).collect()
+        spark.conf.set("spark.sql.shuffle.partitions", "13")
+        many = pricing.customer_nation_pricing(spark, sf001).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert sorted(map(tuple, few)) == sorted(map(tuple, many))
