@@ -33,6 +33,7 @@ def test_classifies_hand_made_lines(spark, tmp_path):
     import datetime as dt
     t0 = dt.datetime(2020, 1, 1)
     t1 = dt.datetime(2020, 1, 2)
+    # Made-up landed lines: good, truncated, blank, an array, a re-landing and a keyless object.
     rows = [
         ("dim_supplier", "dim_supplier/a", 1, '{"supplier_key": 1, "s_name": "A", "s_acctbal": 1.5}', t0),
         ("dim_supplier", "dim_supplier/a", 2, '{"supplier_key": 2, "s_na', t0),

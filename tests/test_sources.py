@@ -23,6 +23,7 @@ def _avro_file(spark, rows, folder):
 
 
 def test_mixed_folder_reads_each_format_by_content(spark, tmp_path):
+    # Made-up records in three formats, one folder, no extensions.
     src = _avro_file(spark, [(1, "a", 1.5), (2, None, None)], tmp_path / "avro")
     land = tmp_path / "land"
     land.mkdir()
@@ -40,6 +41,7 @@ def test_mixed_folder_reads_each_format_by_content(spark, tmp_path):
 def test_tolerant_scan_returns_rejects(spark, tmp_path):
     land = tmp_path / "land"
     land.mkdir()
+    # Made-up file with a deliberately broken middle line.
     (land / "f1").write_text('{"k": 1}\n{"k": 2, "name": \n{"k": 3}\n')
     (land / "f2").write_text("")
     rows, rejects = files.scan_tolerant(spark, str(land), SCHEMA)
@@ -69,6 +71,7 @@ def test_file_lacking_a_column_reads_null(spark, tmp_path):
 def test_delimited_trailing_pipe_keeps_quotes_and_rejects_bad_types(spark, tmp_path):
     dump = tmp_path / "dump"
     dump.mkdir()
+    # Made-up dump lines: a literal quote, a bad decimal, an empty field.
     (dump / "part").write_text('1|say "hi"|1.50|\n2||x|\n3|ok||\n')
     rows, rejects = delimited.scan_delimited_with_rejects(spark, str(dump), SCHEMA)
     got = sorted((r.k, r.name, None if r.amount is None else str(r.amount))
