@@ -687,9 +687,9 @@ def global_sales_opportunity(spark: SparkSession, root: str) -> DataFrame:
                                   F.substring("c_phone", 1, 2).alias("cntrycode"))
             .where(F.col("cntrycode").isin(*COUNTRY_CODES)))
     positive = cust.where(F.col("c_acctbal") > 0)
-    total = positive.agg(F.sum("c_acctbal")).scalar()
-    count = positive.agg(F.count("c_acctbal")).scalar()
-    above = cust.where(F.col("c_acctbal") * count > total)
+    stats = positive.agg(F.struct(F.sum("c_acctbal").alias("total"),
+                                  F.count("c_acctbal").alias("n"))).scalar()
+    above = cust.where(F.col("c_acctbal") * stats.getField("n") > stats.getField("total"))
     orders = t.src_orders.select("o_custkey")
     idle = above.join(orders, above.c_custkey == orders.o_custkey, "left_anti")
     return idle.groupBy("cntrycode").agg(
