@@ -169,6 +169,22 @@ def mix_sources(
     )
 
 
+def mixed_documents(docs: DataFrame, seed: int = 7, **options) -> DataFrame:
+    """The documents of a mixture, whole, each as often as its share of taken words says.
+
+    A part of a time is rounded up or down by a seeded hash of ``doc_id``. A
+    text without words stays once. Rows that repeat a ``doc_id`` are taken alike.
+    """
+    luck = F.pmod(F.xxhash64(F.lit(seed + 2), "doc_id"), F.lit(1 << 20)) / (1 << 20)
+    times = F.when(F.col("size") > 0, F.floor(F.col("taken") / F.col("size") + luck)).otherwise(1)
+    shares = mix_sources(docs, seed=seed, **options).groupBy(F.col("doc_id").alias("of")).agg(F.max(times).alias("times"))
+    return (
+        docs.join(shares.filter("times > 0"), F.col("doc_id").eqNullSafe(F.col("of")))
+        .withColumn("times", F.explode(F.sequence(F.lit(1), F.col("times").cast("int"))))
+        .select(*docs.columns)
+    )
+
+
 def document_mix(spark: SparkSession, root: str) -> DataFrame:
     """Words a mixture weighted 3, 1, 2 by source takes from each document."""
     return mix_sources(Tables(spark, root)["documents"])
