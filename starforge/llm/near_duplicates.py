@@ -8,7 +8,8 @@ whole.
 
 What is wanted are the classes of documents that links connect. So each list of
 groups with a shingle in common is first compared with one of its own, its
-leader; then only pairs that are in different classes still are compared.
+leader; then only pairs that are in different classes still are compared, and
+of those only the ones that can be similar by what they share with the leader.
 """
 
 from __future__ import annotations
@@ -167,11 +168,31 @@ def possible(size: str, place: str, other_size: str, other_place: str) -> Column
     return (SIMILAR * F.greatest(a, b) <= OF * F.least(a, b)) & ((OF + SIMILAR) * most >= SIMILAR * (a + b))
 
 
-def similar(docs: DataFrame, pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Those of the ``pairs`` (``leader``, ``node``) whose whole sets are similar.
+def possible_beside() -> Column:
+    """Whether two sets can be similar by what each shares with the leader they have in common.
 
-    ``texts`` has the ``key`` of one row of ``docs`` for each node. A leader
-    with many partners meets them in several tasks.
+    ``missing`` and ``more`` have a bit, of 64 by hash, for each kind of element
+    that the set lacks of its leader's or has besides. Different bits are
+    different elements, which bounds what the two can share from above. Pairs
+    whose leader was not compared with both are possible.
+    """
+    of_leader = F.col("leader_size") - F.bit_count(F.col("missing").bitwiseOR(F.col("other_missing")))
+
+    def besides(own: str, other: str) -> Column:
+        lone = F.col(f"{own}more").bitwiseAND(F.bitwise_not(F.col(f"{other}more")))
+        return F.col(f"{own}size") - F.col(f"{own}shared") - F.bit_count(lone)
+
+    most = of_leader + F.least(besides("", "other_"), besides("other_", ""))
+    return F.coalesce((OF + SIMILAR) * most >= SIMILAR * (F.col("size") + F.col("other_size")), F.lit(True))
+
+
+def compare(docs: DataFrame, pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Compare the whole sets of all ``pairs`` (``leader``, ``node``).
+
+    Adds ``linked``, how many elements are ``shared``, and the bits of those
+    that the node is ``missing`` and has ``more``. ``texts`` has the ``key`` of
+    one row of ``docs`` for each node. A leader with many partners meets them
+    in several tasks.
     """
     slots = pairs.groupBy("leader").agg(F.ceil(F.count("*") / SLOT_SETS).alias("slots"))
     members = pairs.join(slots, "leader").withColumn("slot", F.pmod(F.xxhash64("node"), "slots"))
@@ -186,6 +207,9 @@ def similar(docs: DataFrame, pairs: DataFrame, texts: DataFrame) -> DataFrame:
         .sortWithinPartitions("leader", "slot", F.col("node") != F.col("leader"))
     )
 
+    def bits(elements: np.ndarray) -> int:
+        return int(np.bitwise_or.reduce(np.uint64(1) << (elements >> np.uint64(58)), initial=0).astype(np.uint64).view(np.int64))
+
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         leader, held = None, None
         for batch in batches:
@@ -198,14 +222,17 @@ def similar(docs: DataFrame, pairs: DataFrame, texts: DataFrame) -> DataFrame:
                         leader, held = names[row], own
                     elif leader == names[row]:
                         place = np.minimum(np.searchsorted(held, own), len(held) - 1)
-                        shared = int((held[place] == own).sum())
-                        if OF * shared >= SIMILAR * (len(held) + len(own) - shared):
-                            found.append((leader, nodes[row]))
+                        common = held[place] == own
+                        shared, lacks = int(common.sum()), np.ones(len(held), dtype=bool)
+                        lacks[place[common]] = False
+                        linked = OF * shared >= SIMILAR * (len(held) + len(own) - shared)
+                        found.append((leader, nodes[row], linked, shared, bits(held[lacks]), bits(own[~common])))
                     row += 1
             if found:
-                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*found, strict=True)], names=["leader", "node"])
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*found, strict=True))), names=names_of_result)
 
-    return placed.mapInArrow(compared, "leader long, node long")
+    names_of_result = ["leader", "node", "linked", "shared", "missing", "more"]
+    return placed.mapInArrow(compared, "leader long, node long, linked boolean, shared long, missing long, more long")
 
 
 def link_documents(docs: DataFrame) -> DataFrame:
@@ -250,31 +277,44 @@ def link_documents(docs: DataFrame) -> DataFrame:
         .select(F.col("chief").alias("leader"), "node")
     )
     inside = nodes.join(chief, "group").filter("node != chief").select(F.col("chief").alias("leader"), "node")
-    links = similar(docs, stars.unionAll(inside).distinct(), texts).checkpoint()
+    met = compare(docs, stars.unionAll(inside).distinct(), texts).checkpoint()
+    links = met.filter("linked").select("leader", "node")
     classes = components(links)
 
     # What the leaders left apart: every pair of two classes that can be similar still.
-    seats = lists.select("element", "group", "place").join(nodes, "group").unionByName(
-        nodes.join(inside.select(F.col("node")).join(nodes, "node").select("group").distinct(), "group")
-        .select(F.col("group").alias("element"), "group", F.lit(0).alias("place"), "node", "size", "key")
+    several = inside.select("node").join(nodes, "node").select("group").distinct()
+    seats = lists.select("element", "group", "place", F.col("leader.group").alias("by")).unionAll(
+        several.select(F.col("group").alias("element"), "group", F.lit(0), F.col("group").alias("by"))
     )
-    seats = seats.join(classes, "node", "left").select(
-        "element", "node", "size", "place", F.coalesce("component", "node").alias("class")
+    seats = seats.join(nodes.drop("key"), "group").join(classes, "node", "left").select(
+        "element", "by", "node", "size", "place", F.coalesce("component", "node").alias("class")
     )
     parts = seats.groupBy("element", "class").agg(F.count("*").alias("members"))
     main = parts.groupBy("element").agg(F.max_by("class", F.struct("members", "class")).alias("main"), F.count("*").alias("classes"))
-    seats = seats.join(main.filter("classes > 1"), "element").checkpoint()
+    leaders = nodes.join(chief.withColumnRenamed("group", "by"), F.col("node") == F.col("chief"))
+    leaders = leaders.select("by", "chief", F.col("size").alias("leader_size"))
+    own = F.col("node") == F.col("chief")
+    seats = (
+        seats.join(main.filter("classes > 1"), "element")
+        .join(leaders, "by")
+        .join(met.select(F.col("leader").alias("chief"), "node", "shared", "missing", "more"), ["chief", "node"], "left")
+        .withColumn("shared", F.when(own, F.col("size")).otherwise(F.col("shared")))
+        .withColumns({c: F.when(own, F.lit(0)).otherwise(F.col(c)).cast("long") for c in ("missing", "more")})
+        .drop("by", "chief", "classes")
+        .checkpoint()
+    )
     others = seats.filter(F.col("class") != F.col("main")).select(
-        "element", *[F.col(c).alias(f"other_{c}") for c in ("node", "size", "place", "class")]
+        "element",
+        *[F.col(c).alias(f"other_{c}") for c in ("node", "size", "place", "class", "shared", "missing", "more")],
     )
     rest = (
         others.join(seats, "element")
         .filter((F.col("class") != F.col("other_class")) & ((F.col("class") == F.col("main")) | (F.col("node") < F.col("other_node"))))
-        .filter(possible("size", "place", "other_size", "other_place"))
+        .filter(possible("size", "place", "other_size", "other_place") & possible_beside())
         .select(F.col("other_node").alias("leader"), "node")
         .distinct()
     )
-    more = similar(docs, rest.checkpoint(), texts)
+    more = compare(docs, rest.checkpoint(), texts).filter("linked").select("leader", "node")
     classes = components(links.unionAll(more))
 
     named = rows.join(classes, "node", "left").withColumn(
