@@ -175,7 +175,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
         places(F.col("sure")).alias("sure"), places(~F.col("sure")).alias("compare")
     )
     marked = keyed.join(marks, "key", "left")
-    found = branch_windows(marked.filter(F.size("compare") > 0).select("key", "rank", "text", "compare"), window)
+    # Both uses of the marked texts read the same columns, so Spark moves the texts once.
+    columns = [*[F.col(f"`{c}`") for c in kept], "key", "rank"]
+    found = branch_windows(marked.filter(F.size("compare") > 0).select(*columns, "compare"), window)
 
     def removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -204,7 +206,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
     fields = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in kept)
     return (
         marked.join(found, "key", "left")
-        .select(*[F.col(f"`{c}`") for c in kept], "sure", "starts")
+        .select(*columns, "sure", "starts")
         .mapInArrow(removed, f"{fields}, n_words long, n_removed long, kept string")
     )
 
