@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 from starforge.workspace import checkpoint_root
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, node: str, item: str,
-                         max_rounds: int = 1000) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, node: str, item: str) -> DataFrame:
     """Label every node with the least node id of its component.
 
     ``nodes`` has the column ``node``; ``edges`` links ``node`` to ``item``.
@@ -33,7 +32,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str, item: st
     links = links.distinct().checkpoint(eager=True)
     all_nodes = nodes.select(node).unionByName(links.select(node)).distinct()
     labels = all_nodes.select(node, F.col(node).alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    moved = 1
+    while moved:
         item_label = (links.join(labels, node).groupBy(item)
                       .agg(F.min("label").alias("item_label")))
         reached = (links.join(item_label, item).groupBy(node)
@@ -43,11 +43,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str, item: st
                        (F.col("reached") < F.col("label")).alias("_moved"))
                .checkpoint(eager=True))
         moved = nxt.where(F.col("_moved")).limit(1).count()
-        labels = nxt.select(node, "label")
-        if moved == 0:
-            break
-    else:
-        raise RuntimeError(f"labels still moving after {max_rounds} rounds")
+        # Each label's own label is nearer to the least: following it halves what is left of a long chain.
+        further = nxt.select(F.col(node).alias("label"), F.col("label").alias("next"))
+        labels = nxt.join(further, "label").select(node, F.col("next").alias("label"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return labels.join(sizes, "label").select(node, F.col("label").alias("group_id"),
                                               "group_size")

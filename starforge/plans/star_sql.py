@@ -15,6 +15,7 @@ def star_views(t: Tables) -> dict[str, DataFrame]:
         "dim_customer": star.dim_customer(t.src_customer, t.nation),
         "dim_part": star.dim_part(t.src_part),
         "dim_nation": star.dim_nation(t.nation, t.region),
+        "dim_date": star.dim_date(t.src_lineitem),
         "fact_lineitem": star.fact_lineitem(t.src_lineitem, t.src_orders),
     }
 
@@ -32,25 +33,19 @@ def run_star_sql(spark: SparkSession, tables: dict[str, DataFrame], sql: str,
     return spark.sql(sql, args=args) if args else spark.sql(sql)
 
 
-# The supplier pricing report written as SQL over the star views.
-STAR_PRICING_SQL = """
-SELECT s.n_name, s.s_name,
-       CAST(sum(f.l_quantity) AS DECIMAL(38,2)) AS sum_qty,
-       CAST(sum(f.l_extendedprice) AS DECIMAL(38,2)) AS sum_base_price,
-       CAST(sum(f.l_extendedprice * (1 - f.l_discount)) AS DECIMAL(38,4)) AS sum_disc_price,
-       CAST(sum(f.l_extendedprice * (1 - f.l_discount) * (1 + f.l_tax)) AS DECIMAL(38,6))
-         AS sum_charge,
-       try_divide(CAST(sum(f.l_quantity) AS DOUBLE), count(f.l_quantity)) AS avg_qty,
-       try_divide(CAST(sum(f.l_extendedprice) AS DOUBLE), count(f.l_extendedprice)) AS avg_price,
-       try_divide(CAST(sum(f.l_discount) AS DOUBLE), count(f.l_discount)) AS avg_disc,
-       count(*) AS count_order
-FROM fact_lineitem f
-JOIN dim_supplier s ON f.supplier_key = s.supplier_key
-JOIN dim_customer c ON f.customer_key = c.customer_key
-GROUP BY s.n_name, s.s_name
+# Lines, units and earliest shipment per quarter and region of the buyer, for one year.
+QUARTERLY_SHIPMENTS_SQL = """
+WITH shipped AS (
+  SELECT quarter, customer_key, ship_date, l_quantity
+  FROM fact_lineitem JOIN dim_date ON ship_date = full_date
+  WHERE year = :year
+)
+SELECT quarter, region.r_name AS region, count(*) AS lines, sum(l_quantity) AS units, min(ship_date) AS first_shipped
+FROM shipped JOIN dim_customer USING (customer_key) JOIN dim_nation region USING (n_name)
+GROUP BY quarter, region.r_name
 """
 
 
 def star_sql(spark: SparkSession, root: str) -> DataFrame:
-    """The supplier pricing report as SQL text over the star tables built from ``root``."""
-    return run_star_sql(spark, star_views(Tables(spark, root)), STAR_PRICING_SQL)
+    """Shipments of 1996 per quarter and buyer's region, as SQL text over the star tables built from ``root``."""
+    return run_star_sql(spark, star_views(Tables(spark, root)), QUARTERLY_SHIPMENTS_SQL, {"year": 1996})

@@ -1,38 +1,30 @@
 """Headerless delimited extracts (database dumps with one record per line).
 
 Dump files end every line with the delimiter and do not quote: a '"' is
-ordinary data. The reader declares one extra trailing column to absorb the
-final delimiter, turns quoting off, and reads permissively with a
-corrupt-record column, so a line whose fields do not fit the declared
-types is rejected whole rather than coerced into nulls.
+ordinary data. Lines are read as text and cut at the delimiter, and a line is
+accepted only if it has the declared number of fields and each fits its type
+exactly. Nothing is coerced: a third decimal place is not rounded away.
+Whether a line is accepted does not depend on the columns a query selects.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-TRAILING = "_trailing_field"
-CORRUPT = "_corrupt_record"
-NO_QUOTE = "\u0000"
-
 
-def _reader(spark: SparkSession, schema: T.StructType, sep: str, trailing: bool):
-    fields = list(schema.fields)
-    if trailing:
-        fields.append(T.StructField(TRAILING, T.StringType()))
-    fields.append(T.StructField(CORRUPT, T.StringType()))
-    return (spark.read.schema(T.StructType(fields))
-            .option("sep", sep)
-            .option("header", False)
-            .option("quote", NO_QUOTE)
-            .option("escape", NO_QUOTE)
-            .option("nullValue", "")
-            .option("mode", "PERMISSIVE")
-            .option("columnNameOfCorruptRecord", CORRUPT)
-            .option("enforceSchema", True)
-            .format("csv"))
+def _fits(text: Column, kind: T.DataType) -> Column:
+    """Whether a field's text is a value of ``kind``, with nothing lost."""
+    fits = text.try_cast(kind).isNotNull()
+    if isinstance(kind, T.DecimalType):
+        places = F.length(F.regexp_extract(text, r"\.([0-9]*?)0*\s*$", 1))
+        return fits & (places <= kind.scale) & ~text.rlike("[eE]")
+    if isinstance(kind, T.IntegralType):
+        return fits & text.rlike(r"^\s*[+-]?[0-9]+\s*$")
+    return fits
 
 
 def scan_delimited_with_rejects(spark: SparkSession, paths: list[str] | str,
@@ -40,20 +32,22 @@ def scan_delimited_with_rejects(spark: SparkSession, paths: list[str] | str,
                                 trailing_delimiter: bool = True) -> tuple[DataFrame, DataFrame]:
     """Read delimited text into ``schema``: (rows, rejected raw lines).
 
-    A line is rejected when a field does not parse as its declared type or
-    the line has the wrong number of fields. Empty fields read as null.
+    A line is rejected when a field does not fit its declared type or the line
+    has the wrong number of fields. Empty fields read as null, and empty lines
+    are skipped.
     """
-    raw = _reader(spark, schema, sep, trailing_delimiter).load(paths)
-    raw = raw.withColumn("_file", F.input_file_name()).cache()
-    bad_shape = F.lit(False)
+    count = len(schema.fields) + trailing_delimiter
+    parts = F.split("line", re.escape(sep), -1)
+    raw = (spark.read.text(paths).select(F.col("value").alias("line"), F.input_file_name().alias("file_name"))
+           .where(F.col("line") != "").withColumn("parts", parts))
+    fields = {f.name: F.nullif(F.get("parts", F.lit(i)), F.lit("")) for i, f in enumerate(schema.fields)}
+    ok = F.size("parts") == count
     if trailing_delimiter:
-        # The last declared field is followed by one empty field and nothing else.
-        bad_shape = F.col(TRAILING).isNotNull()
-    ok = F.col(CORRUPT).isNull() & ~bad_shape
-    rows = raw.where(ok).select(*[f.name for f in schema.fields])
-    rejects = raw.where(~ok).select(F.col("_file").alias("file_name"),
-                                    F.coalesce(F.col(CORRUPT), F.lit("")).alias("line"))
-    return rows, rejects
+        ok = ok & (F.get("parts", F.lit(count - 1)) == "")
+    for f in schema.fields:
+        ok = ok & (fields[f.name].isNull() | _fits(fields[f.name], f.dataType))
+    rows = raw.where(ok).select(*[fields[f.name].try_cast(f.dataType).alias(f.name) for f in schema.fields])
+    return rows, raw.where(~ok).select("file_name", "line")
 
 
 def scan_delimited(spark: SparkSession, paths: list[str] | str, schema: T.StructType,

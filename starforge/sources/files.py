@@ -3,7 +3,7 @@
 A landing folder may mix record-container (Avro) files, pretty-printed
 JSON arrays and JSON-lines files, with no extensions. The folder is
 listed through Hadoop's file system API and each file is classified by its
-first bytes (at most ``HEAD_BYTES`` per file; only names, sizes and these
+first bytes (up to the first that is not white space; only names, sizes and these
 heads reach the Spark driver). Each class is then read by Spark's own
 distributed reader and the results are unioned by column name, so files
 that lack a column contribute nulls for it.
@@ -21,7 +21,8 @@ from pyspark.sql import types as T
 from starforge.schemas import conform
 
 AVRO_MAGIC = b"Obj\x01"
-HEAD_BYTES = 4096
+#: Bytes read at a time to find where a file's content begins.
+READ_BYTES = 4096
 AVRO_CLASS = "org.apache.spark.sql.avro.AvroFileFormat"
 
 _avro_format_cache: dict[int, str] = {}
@@ -83,12 +84,18 @@ def list_files(spark: SparkSession, folder: str) -> list[tuple[str, int]]:
     return sorted(out)
 
 
-def _head(spark: SparkSession, path: str, n: int) -> bytes:
+def _head(spark: SparkSession, path: str, n: int = READ_BYTES) -> bytes:
+    """A file's first bytes, up to and including its first part that is not all white space."""
     jvm = spark._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     stream = p.getFileSystem(spark._jsc.hadoopConfiguration()).open(p)
     try:
-        return bytes(stream.readNBytes(n))
+        head = part = bytes(stream.readNBytes(n))
+        while part and not head.lstrip(b"\xef\xbb\xbf \t\r\n"):
+            # Nothing but white space so far: only the mark at the start is worth keeping.
+            part = bytes(stream.readNBytes(n))
+            head = head[:3] + part
+        return head
     finally:
         stream.close()
 
@@ -115,7 +122,7 @@ def classify_folder(spark: SparkSession, folder: str,
 
     def kind(entry: tuple[str, int]) -> str:
         path, length = entry
-        return "empty" if length == 0 else classify(_head(spark, path, HEAD_BYTES))
+        return "empty" if length == 0 else classify(_head(spark, path))
 
     with ThreadPoolExecutor(max_workers=max(1, min(readers, len(files)))) as pool:
         for (path, _), k in zip(files, pool.map(kind, files)):

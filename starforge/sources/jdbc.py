@@ -14,8 +14,6 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-MAX_CONNECTIONS = 64
-
 
 def scan_jdbc_query(spark: SparkSession, url: str, sql: str,
                     properties: dict[str, str] | None = None) -> DataFrame:
@@ -37,20 +35,20 @@ def key_bounds(spark: SparkSession, url: str, relation: str, column: str,
     return int(row[0]), int(row[1])
 
 
-def batch_count(lo: int, hi: int, batch_rows: int, max_connections: int) -> int:
+def batch_count(lo: int, hi: int, batch_rows: int) -> int:
     """Partitions that cut keys ``lo..hi`` into ranges of about ``batch_rows`` keys."""
-    return max(1, min(max_connections, math.ceil((hi - lo + 1) / batch_rows)))
+    return max(1, math.ceil((hi - lo + 1) / batch_rows))
 
 
 def scan_jdbc_batched(spark: SparkSession, url: str, relation: str, column: str,
                       batch_rows: int = 10_000, properties: dict[str, str] | None = None,
-                      fetch_size: int = 10_000, max_connections: int = MAX_CONNECTIONS,
+                      fetch_size: int = 10_000,
                       bounds: tuple[int, int] | None = None) -> DataFrame:
     """Read ``relation`` (a table or an aliased ``(SELECT ...) q``) in key-range batches.
 
     The range of ``column`` is cut into about ``(hi - lo + 1) / batch_rows``
-    partitions, capped at ``max_connections`` since each opens a
-    connection; sparse keys only make some ranges smaller. Rows with a null
+    partitions. Each opens a connection when its task runs, so the cluster's
+    task slots bound how many are open at once. Sparse keys only make some ranges smaller. Rows with a null
     key fall in the first partition, as Spark's JDBC split puts them there.
     """
     bounds = bounds or key_bounds(spark, url, relation, column, properties)
@@ -61,7 +59,7 @@ def scan_jdbc_batched(spark: SparkSession, url: str, relation: str, column: str,
     if bounds is None:
         return reader.load()
     lo, hi = bounds
-    parts = batch_count(lo, hi, batch_rows, max_connections)
+    parts = batch_count(lo, hi, batch_rows)
     return (reader.option("partitionColumn", column).option("lowerBound", lo)
             .option("upperBound", hi + 1).option("numPartitions", parts).load())
 

@@ -52,7 +52,6 @@ LANDINGS = {
                             "c_acctbal", "c_phone"),
 }
 
-CORRUPT = "_corrupt_line"
 
 
 def blank(line: Column) -> Column:
@@ -67,17 +66,17 @@ def parse_lines(lines: DataFrame, landing: Landing) -> DataFrame:
     ``line``, ``landed_at``), a ``status`` of ``parsed``, ``rejected`` or
     ``skipped``, and the record's fields (null unless parsed).
     """
-    schema = T.StructType(landing.schema.fields + [T.StructField(CORRUPT, T.StringType())])
     rows = lines.where(F.col("folder") == landing.folder)
     stripped = F.regexp_replace(F.col("line"), r"^\s+|\s+$", "")
-    rec = F.from_json(F.col("line"), schema,
-                      {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
-    shaped = stripped.startswith("{") & stripped.endswith("}")
+    # A field of another type than declared becomes null; the rest of its record stays.
+    rec = F.from_json(F.col("line"), landing.schema, {"mode": "PERMISSIVE"})
+    # Text after an object would still parse; inside brackets and as a field's value it cannot.
+    alone = [F.try_parse_json(F.concat(F.lit(a), "line", F.lit(b))).isNotNull() for a, b in (("[", "]"), ('{"r":', "}"))]
+    shaped = stripped.startswith("{") & alone[0] & alone[1]
     parsed = rows.withColumn("_rec", rec).withColumn(
         "status",
         F.when(blank(F.col("line")), F.lit("skipped"))
-        .when(F.col("_rec").isNull() | F.col(f"_rec.{CORRUPT}").isNotNull() | ~shaped,
-              F.lit("rejected"))
+        .when(F.col("_rec").isNull() | ~shaped, F.lit("rejected"))
         .otherwise(F.lit("parsed")),
     )
     fields = [F.when(F.col("status") == "parsed", F.col(f"_rec.{f.name}")).alias(f.name)

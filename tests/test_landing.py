@@ -87,10 +87,13 @@ def test_dedup_is_idempotent_on_output_plus_input(spark, sf0001):
 
 
 def test_landing_again_leaves_landed_pricing_unchanged(spark, sf001, tmp_path):
+    import os
     import shutil
     root = str(tmp_path / "relanded")
-    shutil.copytree(sf001, root, ignore=shutil.ignore_patterns("documents*", "pages*",
-                                                               "conversations*", "embeddings*"))
+    os.makedirs(root)
+    for name in os.listdir(sf001):
+        if name.startswith(("src_", "nation", "region")):
+            shutil.copyfile(f"{sf001}/{name}", f"{root}/{name}")
     lines = spark.read.parquet(f"{sf001}/landing_json.parquet")
     # Made-up rerun: every landed line is landed once more, a day later, under new file names.
     again = (lines.withColumn("landed_at", F.col("landed_at") + F.expr("INTERVAL 1 DAY"))
@@ -105,3 +108,14 @@ def test_landing_again_leaves_landed_pricing_unchanged(spark, sf001, tmp_path):
     once = {r.entity_key: r.landings for r in landing.dedup_landed_dimensions(spark, sf001)
             .where("folder = 'dim_supplier'").collect()}
     assert doubled == {k: 2 * v for k, v in once.items()}
+
+
+def test_a_line_is_exactly_one_object(spark):
+    from starforge.sources.landing import LANDINGS, parse_lines
+    # Made-up landed lines: two objects, text after one, an ill-typed field, a good one.
+    texts = ['{"supplier_key": 1} {"supplier_key": 2}', '{"supplier_key": 3} junk }',
+             '{"supplier_key": 4, "n_regionkey": "x"}', ' {"supplier_key": 5} ']
+    rows = spark.createDataFrame([("dim_supplier", "f", i, t, None) for i, t in enumerate(texts)],
+                                 "folder string, file_name string, line_no int, line string, landed_at timestamp")
+    got = parse_lines(rows, LANDINGS["dim_supplier"]).orderBy("line_no").collect()
+    assert [(r.status, r.supplier_key) for r in got] == [("rejected", None), ("rejected", None), ("parsed", 4), ("parsed", 5)]

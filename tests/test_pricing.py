@@ -1,11 +1,10 @@
 import pytest
 
 from compare import assert_same_rows
+from plain_pricing import pricing_rows
 from starforge.plans import pricing
 
 CASES = [
-    (pricing.supplier_pricing_report, pricing.SUPPLIER_PRICING_REPORT_SQL),
-    (pricing.customer_nation_pricing, pricing.CUSTOMER_NATION_PRICING_SQL),
     (pricing.customer_nation_pricing_star, pricing.CUSTOMER_NATION_PRICING_STAR_SQL),
     (pricing.pricing_summary_by_status, pricing.PRICING_SUMMARY_BY_STATUS_SQL),
 ]
@@ -21,6 +20,13 @@ def test_matches_sql_on_odd_rows(spark, odd, duck_odd, job, sql):
     assert_same_rows(job(spark, odd), duck_odd.execute(sql).fetchall())
 
 
+@pytest.mark.parametrize("scale", ["sf001", "odd"])
+def test_reports_match_row_by_row_sums(spark, request, scale):
+    folder, duck = request.getfixturevalue(scale), request.getfixturevalue(f"duck_{scale}")
+    assert_same_rows(pricing.supplier_pricing_report(spark, folder), pricing_rows(duck))
+    assert_same_rows(pricing.customer_nation_pricing(spark, folder), pricing_rows(duck, by_customer_nation=True))
+
+
 def test_report_columns(spark, sf0001):
     df = pricing.supplier_pricing_report(spark, sf0001)
     assert df.columns == ["n_name", "s_name", "sum_qty", "sum_base_price", "sum_disc_price",

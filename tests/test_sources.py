@@ -80,6 +80,20 @@ def test_delimited_trailing_pipe_keeps_quotes_and_rejects_bad_types(spark, tmp_p
     assert [r.line for r in rejects.collect()] == ["2||x|"]
 
 
+def test_delimited_values_are_not_rounded_and_columns_do_not_matter(spark, tmp_path):
+    (tmp_path / "part").write_text("1|a|1.239|\n2|b|1.230|\n3.5|c|1|\n4|d|\n5|e|2|x|\n6|f|-7|\n")
+    rows, rejects = delimited.scan_delimited_with_rejects(spark, str(tmp_path), SCHEMA)
+    assert sorted(r.k for r in rows.select("k").collect()) == [2, 6] and rows.count() == 2
+    assert rejects.count() == 4
+
+
+def test_files_that_open_with_much_white_space_are_read(spark, tmp_path):
+    (tmp_path / "lines").write_text("\n" * 5000 + '{"k": 1, "name": "a", "amount": 2}\n')
+    (tmp_path / "array").write_text(" " * 9000 + '[{"k": 2, "name": "b", "amount": 2}]')
+    (tmp_path / "blank").write_text(" \n" * 5000)
+    assert sorted(r.k for r in files.scan_mixed_folder(spark, str(tmp_path), SCHEMA).collect()) == [1, 2]
+
+
 def test_avro_to_json_round_trip(spark, tmp_path):
     rows = [(1, "Ünïcode", 1.25), (2, None, None)]
     _avro_file(spark, rows, tmp_path / "avro")

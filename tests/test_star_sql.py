@@ -1,11 +1,18 @@
 from compare import assert_same_rows
-from starforge.plans import pricing, star_sql
+from starforge.operators.current import CURRENT_LINES_SQL
+from starforge.plans import star_sql
 from starforge.sources.tables import Tables
 
 
-def test_star_sql_equals_report(spark, sf001, duck_sf001):
-    assert_same_rows(star_sql.star_sql(spark, sf001),
-                     duck_sf001.execute(pricing.SUPPLIER_PRICING_REPORT_SQL).fetchall())
+def test_quarterly_shipments(spark, sf001, duck_sf001):
+    want = duck_sf001.execute(f"""
+        WITH {CURRENT_LINES_SQL}
+        SELECT quarter(l_shipdate), r_name, count(*), CAST(sum(l_quantity) AS DECIMAL(38,2)), min(l_shipdate)
+        FROM region, nation, src_customer, src_orders, current_lines
+        WHERE r_regionkey = n_regionkey AND n_nationkey = c_nationkey AND c_custkey = o_custkey
+          AND o_orderkey = l_orderkey AND year(l_shipdate) = 1996
+        GROUP BY ALL""").fetchall()
+    assert_same_rows(star_sql.star_sql(spark, sf001), want)
 
 
 def test_named_parameters(spark, sf0001):

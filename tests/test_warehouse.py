@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows
+from plain_pricing import pricing_rows
 from starforge.operators import star
 from starforge.plans import pricing, warehouse
 from starforge.sources.tables import Tables
@@ -13,7 +14,6 @@ CASES = [
     (warehouse.build_star_warehouse, warehouse.BUILD_STAR_WAREHOUSE_SQL),
     (warehouse.ingest_source_extracts, warehouse.INGEST_SOURCE_EXTRACTS_SQL),
     (warehouse.publish_fact_by_ship_year, warehouse.PUBLISH_FACT_BY_SHIP_YEAR_SQL),
-    (warehouse.publish_report_csv, pricing.SUPPLIER_PRICING_REPORT_SQL),
 ]
 IDS = [c[0].__name__ for c in CASES]
 
@@ -110,9 +110,8 @@ def test_csv_report_quotes_awkward_names(spark, tmp_path):
 
 
 @pytest.mark.parametrize("job,sql", [
-    (warehouse.warehouse_supplier_pricing, pricing.SUPPLIER_PRICING_REPORT_SQL),
     (warehouse.fact_reference_audit, warehouse.FACT_REFERENCE_AUDIT_SQL),
-], ids=["warehouse_supplier_pricing", "fact_reference_audit"])
+], ids=["fact_reference_audit"])
 def test_published_star_queries(spark, odd, duck_odd, job, sql):
     assert_same_rows(job(spark, odd), duck_odd.execute(sql).fetchall())
 
@@ -130,4 +129,9 @@ def test_reports_run_over_ingested_tables(spark, odd, duck_odd, tmp_path):
     # Ingest keeps current lines whose order exists, so the report over the conformed
     # tables equals the report over the raw extracts.
     assert_same_rows(pricing.supplier_pricing_report(spark, out),
-                     duck_odd.execute(pricing.SUPPLIER_PRICING_REPORT_SQL).fetchall())
+                     pricing_rows(duck_odd))
+
+
+@pytest.mark.parametrize("job", [warehouse.publish_report_csv, warehouse.warehouse_supplier_pricing])
+def test_published_pricing(spark, odd, duck_odd, job):
+    assert_same_rows(job(spark, odd), pricing_rows(duck_odd))
