@@ -57,15 +57,17 @@ def current_lines(lines: DataFrame, columns: Iterable[str] | None = None) -> Dat
     """One row per line key holding the line's current version.
 
     ``columns`` names the line columns the caller needs besides the key;
-    only those (and the version columns) are read, so the scan prunes the
-    rest. ``None`` keeps every column.
+    only those, the version columns and the columns that break ties before
+    them are read, so the scan prunes the rest. ``None`` keeps every column.
     """
     if columns is None:
         keep = [c for c in lines.columns if c not in LINE_KEY]
     else:
         keep = list(dict.fromkeys(c for c in columns if c not in LINE_KEY))
-    needed = list(LINE_KEY) + list(dict.fromkeys(list(VERSION_ORDER) + keep))
-    ties = [c for c in TIE_BREAK_ORDER if c in keep]
+    # Ties are broken up to the last kept column, so every caller gets the same copy.
+    last = max((TIE_BREAK_ORDER.index(c) for c in keep if c in TIE_BREAK_ORDER), default=-1)
+    ties = [c for c in TIE_BREAK_ORDER[:last + 1] if c in lines.columns]
+    needed = list(LINE_KEY) + list(dict.fromkeys(list(VERSION_ORDER) + ties + keep))
     order = [F.col(c).desc_nulls_last() for c in list(VERSION_ORDER) + ties]
     return dedup_by_key(lines.select(*needed), LINE_KEY, order).select(*LINE_KEY, *keep)
 

@@ -8,11 +8,11 @@ lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starforge.functions.measures import REVENUE, discounted_price
-from starforge.operators.current import CURRENT_LINES_SQL, current_lines
+from starforge.operators.current import CURRENT_LINES_SQL, LINE_KEY, current_lines
 from starforge.operators.star import dim_date, dim_supplier, star_lines
 from starforge.sources.tables import Tables
 
@@ -211,3 +211,97 @@ FROM current_lines
 WHERE l_shipdate IS NOT NULL AND l_commitdate IS NOT NULL AND l_receiptdate IS NOT NULL
 GROUP BY 1, 2
 """
+
+
+def retention_by_cohort(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Customers and orders per quarter of first order and quarter of ordering.
+
+    Orders shrink to one row per customer and quarter before the first
+    quarter is looked up. Orders without a date or a known customer are
+    left out.
+    """
+    quarter = F.trunc("o_orderdate", "quarter").alias("quarter")
+    active = (orders.where(F.col("o_orderdate").isNotNull()).groupBy("o_custkey", quarter)
+              .agg(F.count(F.lit(1)).alias("orders"))
+              .join(customers, F.col("o_custkey") == F.col("c_custkey"), "left_semi"))
+    first = F.min("quarter").over(Window.partitionBy("o_custkey"))
+    since = F.months_between("quarter", "cohort_start") / 3
+    quarters = active.withColumn("cohort_start", first).groupBy(
+        "cohort_start", since.cast("int").alias("quarters_since")).agg(
+        F.count(F.lit(1)).alias("customers"), F.sum("orders").alias("orders"))
+    # Every customer of a cohort ordered in its first quarter.
+    size = F.max("customers").over(Window.partitionBy("cohort_start"))
+    return quarters.withColumn("cohort_size", size).withColumn(
+        "retention", F.col("customers") / F.col("cohort_size"))
+
+
+def customer_retention_by_cohort(spark: SparkSession, root: str) -> DataFrame:
+    """How many customers keep ordering in the quarters after their first order."""
+    t = Tables(spark, root)
+    return retention_by_cohort(t.src_orders, t.src_customer)
+
+
+CUSTOMER_RETENTION_BY_COHORT_SQL = """
+WITH dated AS (
+  SELECT o_custkey, date_trunc('quarter', o_orderdate) AS quarter FROM src_orders
+  WHERE o_orderdate IS NOT NULL AND o_custkey IN (SELECT c_custkey FROM src_customer)),
+cohorts AS (SELECT o_custkey, min(quarter) AS cohort_start FROM dated GROUP BY 1),
+sizes AS (SELECT cohort_start, count(*) AS cohort_size FROM cohorts GROUP BY 1)
+SELECT CAST(cohort_start AS DATE), CAST(date_diff('quarter', cohort_start, quarter) AS INTEGER) AS quarters_since,
+       count(DISTINCT o_custkey) AS customers, count(*) AS orders, any_value(cohort_size) AS cohort_size,
+       count(DISTINCT o_custkey) / any_value(cohort_size) AS retention
+FROM dated JOIN cohorts USING (o_custkey) JOIN sizes USING (cohort_start)
+GROUP BY 1, 2, cohort_start
+"""
+
+
+def revenue_changes(lines: DataFrame) -> DataFrame:
+    """What each extraction batch added to revenue and what its corrections changed.
+
+    Repeated rows of one version collapse before the shuffle; the version
+    with the largest quantity, price and discount counts. A line's versions
+    are then compared with the ones before them.
+    """
+    measures = ["l_quantity", "l_extendedprice", "l_discount"]
+    versions = lines.groupBy(*LINE_KEY, "loaded_at", "batch_id").agg(F.max(F.struct(*measures)).alias("now"))
+    value = F.coalesce(discounted_price("now.l_extendedprice", "now.l_discount"), F.lit(0))
+    history = Window.partitionBy(*LINE_KEY).orderBy("loaded_at", "batch_id")
+    steps = versions.withColumn("value", value).select(
+        "batch_id", "now", "value", F.lag("now").over(history).alias("before"),
+        F.lag("value").over(history).alias("value_before"))
+    new, same = F.col("before").isNull(), F.col("now").eqNullSafe(F.col("before"))
+
+    def total(amount: Column) -> Column:
+        return F.coalesce(F.sum(amount), F.lit(0)).cast(REVENUE)
+
+    return steps.groupBy("batch_id").agg(
+        F.count_if(new).alias("new_lines"), total(F.when(new, F.col("value"))).alias("new_revenue"),
+        F.count_if(~new & ~same).alias("corrected_lines"), F.count_if(~new & same).alias("repeated_lines"),
+        total(F.col("value") - F.col("value_before")).alias("revenue_change"))
+
+
+def revenue_change_by_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Explain how reported revenue moved with each extraction batch."""
+    return revenue_changes(Tables(spark, root).src_lineitem)
+
+
+REVENUE_CHANGE_BY_BATCH_SQL = """
+WITH ranked AS (
+  SELECT *, coalesce(l_extendedprice * (1 - l_discount), 0) AS value, row_number() OVER (
+    PARTITION BY l_orderkey, l_linenumber, loaded_at, batch_id
+    ORDER BY l_quantity DESC NULLS LAST, l_extendedprice DESC NULLS LAST, l_discount DESC NULLS LAST) AS place
+  FROM src_lineitem),
+steps AS (
+  SELECT *, row_number() OVER history AS step, lag(value) OVER history AS value_before,
+         l_quantity IS DISTINCT FROM lag(l_quantity) OVER history
+         OR l_extendedprice IS DISTINCT FROM lag(l_extendedprice) OVER history
+         OR l_discount IS DISTINCT FROM lag(l_discount) OVER history AS differs
+  FROM ranked WHERE place = 1
+  WINDOW history AS (PARTITION BY l_orderkey, l_linenumber ORDER BY loaded_at, batch_id))
+SELECT batch_id, count(*) FILTER (WHERE step = 1) AS new_lines,
+       CAST(coalesce(sum(value) FILTER (WHERE step = 1), 0) AS DECIMAL(38,4)) AS new_revenue,
+       count(*) FILTER (WHERE step > 1 AND differs) AS corrected_lines,
+       count(*) FILTER (WHERE step > 1 AND NOT differs) AS repeated_lines,
+       CAST(coalesce(sum(value - value_before) FILTER (WHERE step > 1), 0) AS DECIMAL(38,4)) AS revenue_change
+FROM steps GROUP BY batch_id
+"""

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starforge.functions.measures import PRICING_SELECT_SQL, pricing_final, pricing_partials
@@ -218,3 +218,74 @@ JOIN ds ON l.l_suppkey = ds.supplier_key
 JOIN dc ON l.o_custkey = dc.customer_key
 GROUP BY ds.n_name, ds.s_name
 """
+
+
+def dimension_history(lines: DataFrame) -> DataFrame:
+    """One row per version of each landed key, with the time it was valid.
+
+    Landings of a key at one time collapse to the greatest (file, line)
+    before the key's history is ordered. A landing that changes an
+    attribute starts a version; balances drift with every run and do not.
+    """
+    attributes = ["name", "address", "phone", "segment", "nation_name"]
+    frames = []
+    for landing in LANDINGS.values():
+        prefix = landing.name.removesuffix("name")
+        named = {"name": landing.name, "address": f"{prefix}address", "phone": landing.phone,
+                 "segment": f"{prefix}mktsegment", "nation_name": "n_name"}
+        fields = [F.col(c).alias(a) if c in landing.schema.names else F.lit(None).cast("string").alias(a)
+                  for a, c in named.items()]
+        frames.append(parsed_records(lines, landing).select(
+            "folder", F.col(landing.key).alias("entity_key"), "landed_at", "file_name", "line_no",
+            F.struct(*fields).alias("state"), F.col(landing.acctbal).alias("acctbal")))
+    landed = reduce(DataFrame.unionByName, frames).groupBy("folder", "entity_key", "landed_at").agg(
+        F.max(F.struct("file_name", "line_no", "state", "acctbal")).alias("landing"))
+    entity = Window.partitionBy("folder", "entity_key")
+    in_time = entity.orderBy("landed_at")
+    starts = ~F.col("landing.state").eqNullSafe(F.lag("landing.state").over(in_time))
+    versions = (landed.withColumn("starts", starts.cast("int"))
+                .withColumn("version", F.sum("starts").over(in_time))
+                .groupBy("folder", "entity_key", "version").agg(
+                    F.min("landed_at").alias("valid_from"),
+                    F.max(F.struct("landed_at", "landing")).alias("last"),
+                    F.count(F.lit(1)).alias("landings")))
+    return versions.select(
+        "folder", "entity_key", "valid_from",
+        F.lead("valid_from").over(entity.orderBy("valid_from")).alias("valid_to"),
+        *[F.col(f"last.landing.state.{a}").alias(a) for a in attributes],
+        F.col("last.landing.acctbal").alias("acctbal"), "landings")
+
+
+def landed_dimension_history(spark: SparkSession, root: str) -> DataFrame:
+    """Turn the repeated landings of suppliers and customers into a history of their versions."""
+    return dimension_history(Tables(spark, root).landing_json)
+
+
+LANDED_DIMENSION_HISTORY_SQL = f"""
+WITH landed AS (
+  SELECT folder, supplier_key AS entity_key, landed_at, file_name, line_no, s_acctbal AS acctbal,
+         row(s_name, s_address, s_phone, NULL::VARCHAR, n_name) AS state
+  FROM ({landed_dimension_sql("dim_supplier")})
+  UNION ALL
+  SELECT folder, customer_key, landed_at, file_name, line_no, c_acctbal,
+         row(c_name, c_address, c_phone, c_mktsegment, n_name)
+  FROM ({landed_dimension_sql("dim_customer")})),
+counted AS (
+  SELECT * FROM landed WHERE entity_key IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY folder, entity_key, landed_at
+                             ORDER BY file_name DESC, line_no DESC) = 1),
+steps AS (
+  SELECT *, row_number() OVER in_time = 1 OR state IS DISTINCT FROM lag(state) OVER in_time AS starts
+  FROM counted WINDOW in_time AS (PARTITION BY folder, entity_key ORDER BY landed_at)),
+numbered AS (
+  SELECT *, count(*) FILTER (WHERE starts) OVER (
+    PARTITION BY folder, entity_key ORDER BY landed_at) AS version FROM steps),
+versions AS (
+  SELECT folder, entity_key, version, min(landed_at) AS valid_from, any_value(state) AS state,
+         arg_max(row(acctbal), landed_at) AS last_balance, count(*) AS landings
+  FROM numbered GROUP BY ALL)
+SELECT folder, entity_key, valid_from,
+       lead(valid_from) OVER (PARTITION BY folder, entity_key ORDER BY valid_from) AS valid_to,
+       state[1], state[2], state[3], state[4], state[5], last_balance[1], landings
+FROM versions
+"""

@@ -1,7 +1,7 @@
 import pytest
 
 from compare import assert_same_rows
-from starforge.plans import analytics
+from starforge.plans import analytics, landing, migration
 
 CASES = [
     (analytics.quarterly_revenue_by_supplier_nation,
@@ -11,6 +11,10 @@ CASES = [
     (analytics.customer_order_summary, analytics.CUSTOMER_ORDER_SUMMARY_SQL),
     (analytics.late_delivery_by_supplier, analytics.LATE_DELIVERY_BY_SUPPLIER_SQL),
     (analytics.late_lines_by_ship_mode, analytics.LATE_LINES_BY_SHIP_MODE_SQL),
+    (analytics.customer_retention_by_cohort, analytics.CUSTOMER_RETENTION_BY_COHORT_SQL),
+    (analytics.revenue_change_by_batch, analytics.REVENUE_CHANGE_BY_BATCH_SQL),
+    (landing.landed_dimension_history, landing.LANDED_DIMENSION_HISTORY_SQL),
+    (migration.compare_source_and_warehouse, migration.COMPARE_SOURCE_AND_WAREHOUSE_SQL),
 ]
 IDS = [c[0].__name__ for c in CASES]
 
