@@ -23,3 +23,12 @@ def contains_in_order(col: Column, *words: str) -> Column:
 def key_text(*cols: str) -> Column:
     """Key parts as decimal text joined by '|', a null part as the empty string."""
     return F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in cols])
+
+
+def one_json_object(text: Column) -> Column:
+    """True when ``text`` is a single JSON object and nothing else; never null for a text.
+
+    Text after an object would still parse; inside brackets and as a field's value it cannot.
+    """
+    wrapped = [F.try_parse_json(F.concat(F.lit(a), text, F.lit(b))).isNotNull() for a, b in (("[", "]"), ('{"r":', "}"))]
+    return text.rlike(r"^\s*\{") & wrapped[0] & wrapped[1]

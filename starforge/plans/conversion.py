@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starforge.schemas import SRC_CUSTOMER, SRC_LINEITEM, SRC_ORDERS
-from starforge.sinks.writers import write_json_lines
+from starforge.sinks.writers import replace_parquet, write_json_lines
 from starforge.sources.delimited import scan_delimited
-from starforge.sources.files import list_files, scan_avro, scan_mixed_folder
+from starforge.sources.files import list_files, scan_avro, scan_mixed_folder, scan_tolerant, scan_undeclared
 
 
 def convert_avro_to_json(spark: SparkSession, src: str, out: str,
@@ -62,3 +62,51 @@ def compact_to_parquet(spark: SparkSession, folder: str, out: str,
     obs = Observation("compacted")
     rows.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(out)
     return len(files), int(obs.get["rows"])
+
+
+def load_orders_past_damage(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Every readable order of a landing folder; what could not be read goes to ``out/rejects``."""
+    rows, rejects = scan_tolerant(spark, folder, SRC_ORDERS)
+    replace_parquet(rejects, f"{out}/rejects")
+    return rows
+
+
+def compact_undeclared(spark: SparkSession, folder: str, out: str) -> list[tuple[str, int, int]]:
+    """Merge a folder of mixed files into one Parquet table at ``out``, with a text column per field found.
+
+    Unreadable records go to ``<out>_rejects``. A folder without records
+    raises before anything is written. Returns each column's name, the
+    table's rows and how many of them have a value there, all counted
+    during the write.
+    """
+    records, rejects = scan_undeclared(spark, folder)
+    names = sorted(r.name for r in records.select(F.explode(F.map_keys("record")).alias("name")).distinct().collect())
+    if not names:
+        raise ValueError(f"no records found in {folder}; {out} left as it was")
+    counts = [F.count(F.col("record")[name]).alias(f"filled_{i}") for i, name in enumerate(names)]
+    seen = Observation("compacted")
+    watched = records.hint("rebalance").observe(seen, F.count(F.lit(1)).alias("rows"), *counts)
+    # Field names that differ only in case are different columns.
+    setting = "spark.sql.caseSensitive"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        replace_parquet(watched.select(*[F.col("record")[name].alias(name) for name in names]), out)
+    finally:
+        spark.conf.set(setting, before)
+    replace_parquet(rejects, f"{out}_rejects")
+    return [(name, seen.get["rows"], seen.get[f"filled_{i}"]) for i, name in enumerate(names)]
+
+
+def compact_folders(spark: SparkSession, root: str, folders: list[str], out: str) -> DataFrame:
+    """Compact each of the ``folders`` under ``root`` into a table under ``out``; report what the tables hold.
+
+    ``out/_totals`` keeps the number of files and rows per folder.
+    """
+    columns, totals = [], []
+    for folder in folders:
+        held = compact_undeclared(spark, f"{root}/{folder}", f"{out}/{folder}")
+        totals.append((folder, len(list_files(spark, f"{root}/{folder}")), held[0][1]))
+        columns += [(folder, name, rows, filled) for name, rows, filled in held if filled]
+    replace_parquet(spark.createDataFrame(totals, "table_name string, files long, rows long"), f"{out}/_totals")
+    return spark.createDataFrame(columns, "table_name string, column_name string, rows long, filled long")

@@ -14,10 +14,11 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starforge.functions.text import one_json_object
 from starforge.schemas import conform
 
 AVRO_MAGIC = b"Obj\x01"
@@ -159,33 +160,112 @@ def scan_mixed_folder(spark: SparkSession, folder: str, schema: T.StructType,
 
 
 CORRUPT = "_corrupt_record"
+REJECTS = "file_name string, reason string, record string"
+
+
+def avro_is_whole(spark: SparkSession, path: str, length: int) -> bool:
+    """Whether an Avro file ends as one must: with the marker that closes its header and every block.
+
+    Only the header and the last bytes are read. This finds files that were
+    cut short; damage inside a block still fails the read.
+    """
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    stream = p.getFileSystem(spark._jsc.hadoopConfiguration()).open(p)
+
+    def number() -> int:
+        value = shift = 0
+        while (byte := stream.read()) >= 128:
+            value, shift = value | (byte & 127) << shift, shift + 7
+        value |= byte << shift
+        return (value >> 1) ^ -(value & 1)
+
+    try:
+        stream.seek(len(AVRO_MAGIC))
+        while entries := number():
+            if entries < 0:
+                number()
+            for _ in range(2 * abs(entries)):
+                size = number()
+                if not 0 <= size <= length - stream.getPos():
+                    return False
+                stream.seek(stream.getPos() + size)
+        marker = bytes(stream.readNBytes(16))
+        if len(marker) < 16:
+            return False
+        stream.seek(length - 16)
+        return bytes(stream.readNBytes(16)) == marker
+    finally:
+        stream.close()
+
+
+def json_texts(spark: SparkSession, groups: dict[str, list[str]]) -> DataFrame:
+    """The text of every JSON record with its file; a damaged array is one row without text."""
+    frames = [spark.createDataFrame([], "file_name string, text string")]
+    name = F.col("_metadata.file_path").alias("file_name")
+    if groups["json_lines"]:
+        lines = spark.read.text(groups["json_lines"]).select(name, F.col("value").alias("text"))
+        frames.append(lines.where(F.col("text").rlike(r"\S")))
+    if groups["json_array"]:
+        whole = spark.read.text(groups["json_array"], wholetext=True).select(
+            name, F.from_json("value", "array<variant>", {"mode": "PERMISSIVE"}).alias("elements"))
+        # Variants keep the digits of numbers, which strings would lose to doubles.
+        damaged = F.col("elements").isNull().alias("damaged")
+        elements = whole.select("file_name", damaged, F.explode_outer("elements").alias("element"))
+        frames.append(elements.where(F.col("damaged") | F.col("element").isNotNull()).select(
+            "file_name", F.to_json("element").alias("text")))
+    return union_batches(frames)
+
+
+def split_whole_avro(spark: SparkSession, folder: str, groups: dict[str, list[str]]) -> tuple[list[str], DataFrame]:
+    """The Avro files that are whole, and a reject for each that is not."""
+    lengths = dict(list_files(spark, folder))
+    with ThreadPoolExecutor(max_workers=32) as pool:
+        whole = list(pool.map(lambda path: avro_is_whole(spark, path, lengths[path]), groups["avro"]))
+    cut = [(path, "truncated Avro file", None) for path, ok in zip(groups["avro"], whole) if not ok]
+    return [path for path, ok in zip(groups["avro"], whole) if ok], spark.createDataFrame(cut, REJECTS)
+
+
+def json_rejects(texts: DataFrame, good: Column) -> DataFrame:
+    """File, reason and text of the JSON records that are not ``good``."""
+    reason = F.when(F.col("text").isNull(), "damaged JSON array").otherwise("unreadable record")
+    return texts.where(~F.coalesce(good, F.lit(False))).select("file_name", reason.alias("reason"), F.col("text").alias("record"))
 
 
 def scan_tolerant(spark: SparkSession, folder: str,
                   schema: T.StructType) -> tuple[DataFrame, DataFrame]:
-    """Read JSON files of a folder past bad lines: (rows, rejects).
+    """Read a landing folder past damaged files and lines: (rows, rejects).
 
-    Every readable line becomes a row; every unreadable non-blank line is
-    returned in ``rejects`` with its file. Avro files are read whole, so a
-    damaged one fails the read instead of losing records silently.
+    A JSON record that is not one object, or has a field of another type
+    than declared, costs only itself; a JSON array or Avro file that was cut
+    short is lost whole. ``rejects`` names each one's file and the reason.
     """
     groups = classify_folder(spark, folder)
-    with_corrupt = T.StructType(schema.fields + [T.StructField(CORRUPT, T.StringType())])
-    frames, rejects = [], []
-    if groups["avro"]:
-        frames.append(scan_avro(spark, groups["avro"], schema))
-    for kind in ("json_array", "json_lines"):
-        if not groups[kind]:
-            continue
-        df = (spark.read.schema(with_corrupt).option("mode", "PERMISSIVE")
-              .option("columnNameOfCorruptRecord", CORRUPT)
-              .option("multiLine", kind == "json_array").json(groups[kind])
-              .withColumn("_file", F.input_file_name()))
-        df = df.cache()
-        frames.append(conform(df.where(F.col(CORRUPT).isNull()), schema))
-        rejects.append(df.where(F.col(CORRUPT).isNotNull()).select(
-            F.col("_file").alias("file_name"), F.col(CORRUPT).alias("record")))
-    rows = conform(union_batches(frames), schema) if frames else spark.createDataFrame([], schema)
-    bad = (reduce(DataFrame.unionByName, rejects) if rejects
-           else spark.createDataFrame([], "file_name string, record string"))
-    return rows, bad
+    avro, rejects = split_whole_avro(spark, folder, groups)
+    typed = T.StructType(schema.fields + [T.StructField(CORRUPT, T.StringType())])
+    # With options given, Spark parses every declared field whatever columns are asked for.
+    record = F.from_json("text", typed, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+    texts = json_texts(spark, groups).withColumn("parsed", record)
+    good = one_json_object(F.col("text")) & F.col(f"parsed.{CORRUPT}").isNull()
+    rows = conform(texts.where(good).select("parsed.*"), schema)
+    if avro:
+        rows = rows.unionByName(scan_avro(spark, avro, schema))
+    return rows, rejects.unionByName(json_rejects(texts, good))
+
+
+def scan_undeclared(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Read a landing folder without a declared schema: (records, rejects).
+
+    ``record`` maps every field's exact name to its value as text, so fields
+    of differing types lose nothing. The Avro files of a folder share one
+    schema. Rejects are as in :func:`scan_tolerant`.
+    """
+    groups = classify_folder(spark, folder)
+    avro, rejects = split_whole_avro(spark, folder, groups)
+    texts = json_texts(spark, groups)
+    good = one_json_object(F.col("text"))
+    found = texts.where(good).select("text")
+    if avro:
+        found = found.unionByName(scan_avro(spark, avro).select(
+            F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("text")))
+    records = found.select(F.parse_json("text").cast("map<string,string>").alias("record"))
+    return records, rejects.unionByName(json_rejects(texts, good))

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starforge.functions.text import one_json_object
 from starforge.schemas import MONEY
 
 LANDED_SUPPLIER = T.StructType([
@@ -67,16 +68,12 @@ def parse_lines(lines: DataFrame, landing: Landing) -> DataFrame:
     ``skipped``, and the record's fields (null unless parsed).
     """
     rows = lines.where(F.col("folder") == landing.folder)
-    stripped = F.regexp_replace(F.col("line"), r"^\s+|\s+$", "")
     # A field of another type than declared becomes null; the rest of its record stays.
     rec = F.from_json(F.col("line"), landing.schema, {"mode": "PERMISSIVE"})
-    # Text after an object would still parse; inside brackets and as a field's value it cannot.
-    alone = [F.try_parse_json(F.concat(F.lit(a), "line", F.lit(b))).isNotNull() for a, b in (("[", "]"), ('{"r":', "}"))]
-    shaped = stripped.startswith("{") & alone[0] & alone[1]
     parsed = rows.withColumn("_rec", rec).withColumn(
         "status",
         F.when(blank(F.col("line")), F.lit("skipped"))
-        .when(F.col("_rec").isNull() | ~shaped, F.lit("rejected"))
+        .when(F.col("_rec").isNull() | ~one_json_object(F.col("line")), F.lit("rejected"))
         .otherwise(F.lit("parsed")),
     )
     fields = [F.when(F.col("status") == "parsed", F.col(f"_rec.{f.name}")).alias(f.name)

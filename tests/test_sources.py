@@ -3,6 +3,7 @@ import os
 import shutil
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import types as T
 
@@ -128,3 +129,35 @@ def test_compact_empty_folder_keeps_old_output(spark, tmp_path):
     with pytest.raises(ValueError):
         conversion.compact_to_parquet(spark, str(empty), out, SCHEMA)
     assert spark.read.parquet(out).count() == 1
+
+
+def test_damaged_files_cost_only_themselves(spark, tmp_path):
+    src = _avro_file(spark, [(i, "x" * 50, 1.0) for i in range(2000)], tmp_path / "avro")
+    land = tmp_path / "land"
+    land.mkdir()
+    # Made-up damage: files cut short and an ill-typed field.
+    data = src.read_bytes()
+    (land / "whole").write_bytes(data)
+    (land / "half").write_bytes(data[: len(data) // 2])
+    (land / "stub").write_bytes(data[:100])
+    (land / "array").write_text('[{"k": -1},\n {"k": -2}]')
+    (land / "open").write_text('[{"k": -3},\n {"k": -4}')
+    (land / "lines").write_text('{"k": -5}\n\n{"k": "five"}\n{"k": -6} {"k": -7}\n')
+    rows, rejects = files.scan_tolerant(spark, str(land), SCHEMA)
+    assert sorted(r.k for r in rows.collect()) == [-5, -2, -1, *range(2000)]
+    assert rows.count() == 2003 == rows.select("name").count()
+    assert sorted((r.file_name.rsplit("/", 1)[1], r.reason) for r in rejects.collect()) == [
+        ("half", "truncated Avro file"), ("lines", "unreadable record"), ("lines", "unreadable record"),
+        ("open", "damaged JSON array"), ("stub", "truncated Avro file")]
+
+
+def test_compaction_keeps_names_and_values_exactly(spark, tmp_path):
+    land = tmp_path / "land"
+    land.mkdir()
+    (land / "a").write_text('{"k": 1.50, "K": "one"}\n{"k": "text", "n": null}\nnot json\n')
+    (land / "b").write_text('[{"k": 12345678901234567890.123}]')
+    held = conversion.compact_undeclared(spark, str(land), str(tmp_path / "out"))
+    assert held == [("K", 3, 1), ("k", 3, 3), ("n", 3, 0)]
+    rejects = spark.read.parquet(str(tmp_path / "out_rejects")).collect()
+    assert [r.record for r in rejects] == ["not json"]
+    assert sorted(pq.read_table(tmp_path / "out")["k"].to_pylist()) == ["1.5", "12345678901234567890.123", "text"]
