@@ -4,12 +4,12 @@ All sets are sorted in one order, rarest shingles first. Two sets that are
 similar enough share one of their first shingles, so only those are joined.
 Documents with the same first shingles and the same size form a group; groups
 are joined and filtered, and the sets of the groups that remain are compared
-whole.
+whole. Each set also has a digest of few bits that tells most pairs apart, so
+those never meet.
 
 What is wanted are the classes of documents that links connect. So each list of
 groups with a shingle in common is first compared with one of its own, its
-leader; then only pairs that are in different classes still are compared, and
-of those only the ones that can be similar by what they share with the leader.
+leader; then only pairs that are in different classes still are compared.
 """
 
 from __future__ import annotations
@@ -38,6 +38,8 @@ CHUNK_WORDS, CHUNK_TIMES = 1 << 21, 4
 SENT_ROWS = 400_000
 #: Sets that are compared with one leader in the same task.
 SLOT_SETS = 256
+#: Whole numbers of 64 bits in the digest of a set.
+DIGEST_LONGS = 8
 
 
 def shingle_sets(block: Block, values: np.ndarray | None = None) -> Iterator[np.ndarray]:
@@ -56,6 +58,12 @@ def shingle_sets(block: Block, values: np.ndarray | None = None) -> Iterator[np.
             yield np.zeros(0, dtype=np.uint64)
 
 
+def digest(elements: np.ndarray) -> np.ndarray:
+    """For each of the digest's bits, whether an odd number of the set's elements hash to it."""
+    odd = np.bincount((elements % np.uint64(64 * DIGEST_LONGS)).astype(np.int64), minlength=64 * DIGEST_LONGS) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").view(np.int64)
+
+
 def frequent_items(docs: DataFrame) -> tuple[HashTable, np.ndarray, HashTable, np.ndarray]:
     """Frequent words and frequent shingles, with a class from 1 to 63 that grows with how often they occur.
 
@@ -103,7 +111,7 @@ def prefix_size(size: int) -> int:
 
 
 def with_sets(docs: DataFrame, frequent: tuple, prefixes: bool) -> DataFrame:
-    """Each row's group and set, or the first shingles of each group.
+    """Each row's group, set and digest, or the first shingles of each group.
 
     ``docs`` has ``text`` and, without ``prefixes``, ``doc_id`` and ``key``.
     """
@@ -125,7 +133,7 @@ def with_sets(docs: DataFrame, frequent: tuple, prefixes: bool) -> DataFrame:
                 classes = np.minimum(classes >> np.uint64(2), np.uint64(127))
                 place = shingles.find(hashes)
                 classes[place >= 0] = np.uint64(128) + shingle_classes[place[place >= 0]]
-                sizes, groups, nodes, elements = [], [], [], []
+                sizes, groups, nodes, digests, elements = [], [], [], [], []
                 for found in shingle_sets(block, (classes << np.uint64(56)) | (hashes >> np.uint64(8))):
                     first = found[: prefix_size(len(found))]
                     size = np.uint64(len(found))
@@ -141,6 +149,7 @@ def with_sets(docs: DataFrame, frequent: tuple, prefixes: bool) -> DataFrame:
                         sizes.append(len(found))
                         groups.append(group)
                         nodes.append(int(mix(np.array([mix(found).sum() + size]))[0].view(np.int64)))
+                        digests.append(digest(found))
                 if prefixes:
                     lengths = [len(e) for e in elements]
                     columns = [
@@ -152,13 +161,19 @@ def with_sets(docs: DataFrame, frequent: tuple, prefixes: bool) -> DataFrame:
                     yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names=["element", "group", "size", "place"])
                 else:
                     rows = batch.slice(block.first, len(block))
-                    columns = [rows.column("doc_id"), rows.column("key"), *(pa.array(x, pa.int64()) for x in (sizes, groups, nodes))]
-                    yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "key", "size", "group", "node"])
+                    ends = pa.array(np.arange(len(digests) + 1) * DIGEST_LONGS, pa.int32())
+                    columns = [
+                        rows.column("doc_id"),
+                        rows.column("key"),
+                        *(pa.array(x, pa.int64()) for x in (sizes, groups, nodes)),
+                        pa.ListArray.from_arrays(ends, pa.array(np.concatenate(digests))),
+                    ]
+                    yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "key", "size", "group", "node", "digest"])
 
     if prefixes:
         return docs.select("text").mapInArrow(sets, "element long, group long, size int, place int")
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(sets, f"doc_id {kind}, key long, size long, group long, node long")
+    return docs.mapInArrow(sets, f"doc_id {kind}, key long, size long, group long, node long, digest array<long>")
 
 
 def possible(size: str, place: str, other_size: str, other_place: str) -> Column:
@@ -168,31 +183,21 @@ def possible(size: str, place: str, other_size: str, other_place: str) -> Column
     return (SIMILAR * F.greatest(a, b) <= OF * F.least(a, b)) & ((OF + SIMILAR) * most >= SIMILAR * (a + b))
 
 
-def possible_beside() -> Column:
-    """Whether two sets can be similar by what each shares with the leader they have in common.
+def alike(size: str, bits: str, other_size: str, other_bits: str) -> Column:
+    """Whether two sets can be similar by their digests.
 
-    ``missing`` and ``more`` have a bit, of 64 by hash, for each kind of element
-    that the set lacks of its leader's or has besides. Different bits are
-    different elements, which bounds what the two can share from above. Pairs
-    whose leader was not compared with both are possible.
+    Every bit in which these differ stands for an element that only one of the
+    sets has, so there are no fewer such elements than bits.
     """
-    of_leader = F.col("leader_size") - F.bit_count(F.col("missing").bitwiseOR(F.col("other_missing")))
-
-    def besides(own: str, other: str) -> Column:
-        lone = F.col(f"{own}more").bitwiseAND(F.bitwise_not(F.col(f"{other}more")))
-        return F.col(f"{own}size") - F.col(f"{own}shared") - F.bit_count(lone)
-
-    most = of_leader + F.least(besides("", "other_"), besides("other_", ""))
-    return F.coalesce((OF + SIMILAR) * most >= SIMILAR * (F.col("size") + F.col("other_size")), F.lit(True))
+    apart = sum((F.bit_count(F.col(bits)[i].bitwiseXOR(F.col(other_bits)[i])) for i in range(DIGEST_LONGS)), F.lit(0))
+    return (OF + SIMILAR) * apart <= (OF - SIMILAR) * (F.col(size) + F.col(other_size))
 
 
 def compare(docs: DataFrame, pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Compare the whole sets of all ``pairs`` (``leader``, ``node``).
+    """Compare the whole sets of all ``pairs`` (``leader``, ``node``) and return those that are similar enough.
 
-    Adds ``linked``, how many elements are ``shared``, and the bits of those
-    that the node is ``missing`` and has ``more``. ``texts`` has the ``key`` of
-    one row of ``docs`` for each node. A leader with many partners meets them
-    in several tasks.
+    ``texts`` has the ``key`` of one row of ``docs`` for each node. A leader
+    with many partners meets them in several tasks.
     """
     slots = pairs.groupBy("leader").agg(F.ceil(F.count("*") / SLOT_SETS).alias("slots"))
     members = pairs.join(slots, "leader").withColumn("slot", F.pmod(F.xxhash64("node"), "slots"))
@@ -207,9 +212,6 @@ def compare(docs: DataFrame, pairs: DataFrame, texts: DataFrame) -> DataFrame:
         .sortWithinPartitions("leader", "slot", F.col("node") != F.col("leader"))
     )
 
-    def bits(elements: np.ndarray) -> int:
-        return int(np.bitwise_or.reduce(np.uint64(1) << (elements >> np.uint64(58)), initial=0).astype(np.uint64).view(np.int64))
-
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         leader, held = None, None
         for batch in batches:
@@ -222,17 +224,14 @@ def compare(docs: DataFrame, pairs: DataFrame, texts: DataFrame) -> DataFrame:
                         leader, held = names[row], own
                     elif leader == names[row]:
                         place = np.minimum(np.searchsorted(held, own), len(held) - 1)
-                        common = held[place] == own
-                        shared, lacks = int(common.sum()), np.ones(len(held), dtype=bool)
-                        lacks[place[common]] = False
-                        linked = OF * shared >= SIMILAR * (len(held) + len(own) - shared)
-                        found.append((leader, nodes[row], linked, shared, bits(held[lacks]), bits(own[~common])))
+                        shared = int((held[place] == own).sum())
+                        if OF * shared >= SIMILAR * (len(held) + len(own) - shared):
+                            found.append((leader, nodes[row]))
                     row += 1
             if found:
-                yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*found, strict=True))), names=names_of_result)
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*found, strict=True))), names=["leader", "node"])
 
-    names_of_result = ["leader", "node", "linked", "shared", "missing", "more"]
-    return placed.mapInArrow(compared, "leader long, node long, linked boolean, shared long, missing long, more long")
+    return placed.mapInArrow(compared, "leader long, node long")
 
 
 def link_documents(docs: DataFrame) -> DataFrame:
@@ -250,7 +249,8 @@ def link_documents(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("key"))
     frequent = frequent_items(docs)
     rows = with_sets(docs, frequent, prefixes=False).checkpoint()
-    nodes = rows.filter("size > 0").groupBy("group", "node").agg(F.first("size").alias("size"), F.min("key").alias("key")).checkpoint()
+    of_node = [F.first(c).alias(c) for c in ("size", "digest")]
+    nodes = rows.filter("size > 0").groupBy("group", "node").agg(*of_node, F.min("key").alias("key")).checkpoint()
     texts = nodes.select("node", "key")
 
     by_element = Window.partitionBy("element")
@@ -265,56 +265,48 @@ def link_documents(docs: DataFrame) -> DataFrame:
         .checkpoint()
     )
     # One set stands for its group; the others of the group are compared with it.
-    chief = nodes.groupBy("group").agg(F.min("node").alias("chief"))
+    least = F.min(F.struct("node", "size", "digest"))
+    chief = nodes.groupBy("group").agg(least.alias("chief")).select(
+        F.col("group").alias("other"), *[F.col(f"chief.{c}").alias(f"other_{c}") for c in ("node", "size", "digest")]
+    )
     stars = (
         lists.filter(F.col("group") != F.col("leader.group"))
         .withColumns({"other_size": F.col("leader.size"), "other_place": F.col("leader.place"), "other": F.col("leader.group")})
         .filter(possible("size", "place", "other_size", "other_place"))
         .select("group", "other")
         .distinct()
-        .join(nodes.select("group", "node"), "group")
-        .join(chief.withColumnRenamed("group", "other"), "other")
-        .select(F.col("chief").alias("leader"), "node")
     )
-    inside = nodes.join(chief, "group").filter("node != chief").select(F.col("chief").alias("leader"), "node")
-    met = compare(docs, stars.unionAll(inside).distinct(), texts).checkpoint()
-    links = met.filter("linked").select("leader", "node")
+    inside = nodes.select("group", F.col("group").alias("other")).distinct()
+    near = (
+        stars.unionAll(inside)
+        .join(nodes.drop("key"), "group")
+        .join(chief, "other")
+        .filter((F.col("node") != F.col("other_node")) & alike("size", "digest", "other_size", "other_digest"))
+        .select(F.col("other_node").alias("leader"), "node")
+        .distinct()
+    )
+    links = compare(docs, near.checkpoint(), texts).checkpoint()
     classes = components(links)
 
     # What the leaders left apart: every pair of two classes that can be similar still.
-    several = inside.select("node").join(nodes, "node").select("group").distinct()
-    seats = lists.select("element", "group", "place", F.col("leader.group").alias("by")).unionAll(
-        several.select(F.col("group").alias("element"), "group", F.lit(0), F.col("group").alias("by"))
-    )
-    seats = seats.join(nodes.drop("key"), "group").join(classes, "node", "left").select(
-        "element", "by", "node", "size", "place", F.coalesce("component", "node").alias("class")
-    )
+    several = nodes.groupBy("group").agg(F.count("*").alias("sets")).filter("sets > 1")
+    seats = lists.select("element", "group", "place").unionAll(several.select("group", "group", F.lit(0)))
+    named = nodes.drop("key").join(classes, "node", "left").withColumn("class", F.coalesce("component", "node"))
+    seats = seats.join(named.drop("component"), "group")
     parts = seats.groupBy("element", "class").agg(F.count("*").alias("members"))
     main = parts.groupBy("element").agg(F.max_by("class", F.struct("members", "class")).alias("main"), F.count("*").alias("classes"))
-    leaders = nodes.join(chief.withColumnRenamed("group", "by"), F.col("node") == F.col("chief"))
-    leaders = leaders.select("by", "chief", F.col("size").alias("leader_size"))
-    own = F.col("node") == F.col("chief")
-    seats = (
-        seats.join(main.filter("classes > 1"), "element")
-        .join(leaders, "by")
-        .join(met.select(F.col("leader").alias("chief"), "node", "shared", "missing", "more"), ["chief", "node"], "left")
-        .withColumn("shared", F.when(own, F.col("size")).otherwise(F.col("shared")))
-        .withColumns({c: F.when(own, F.lit(0)).otherwise(F.col(c)).cast("long") for c in ("missing", "more")})
-        .drop("by", "chief", "classes")
-        .checkpoint()
-    )
+    seats = seats.drop("group").join(main.filter("classes > 1").drop("classes"), "element").checkpoint()
     others = seats.filter(F.col("class") != F.col("main")).select(
-        "element",
-        *[F.col(c).alias(f"other_{c}") for c in ("node", "size", "place", "class", "shared", "missing", "more")],
+        "element", *[F.col(c).alias(f"other_{c}") for c in ("node", "size", "place", "class", "digest")]
     )
     rest = (
         others.join(seats, "element")
         .filter((F.col("class") != F.col("other_class")) & ((F.col("class") == F.col("main")) | (F.col("node") < F.col("other_node"))))
-        .filter(possible("size", "place", "other_size", "other_place") & possible_beside())
+        .filter(possible("size", "place", "other_size", "other_place") & alike("size", "digest", "other_size", "other_digest"))
         .select(F.col("other_node").alias("leader"), "node")
         .distinct()
     )
-    more = compare(docs, rest.checkpoint(), texts).filter("linked").select("leader", "node")
+    more = compare(docs, rest.checkpoint(), texts)
     classes = components(links.unionAll(more))
 
     named = rows.join(classes, "node", "left").withColumn(
