@@ -39,7 +39,7 @@ SENT_ROWS = 400_000
 #: Sets that are compared with one leader in the same task.
 SLOT_SETS = 256
 #: Whole numbers of 64 bits in the digest of a set.
-DIGEST_LONGS = 8
+DIGEST_LONGS = 16
 
 
 def shingle_sets(block: Block, values: np.ndarray | None = None) -> Iterator[np.ndarray]:
@@ -253,15 +253,19 @@ def link_documents(docs: DataFrame) -> DataFrame:
     nodes = rows.filter("size > 0").groupBy("group", "node").agg(*of_node, F.min("key").alias("key")).checkpoint()
     texts = nodes.select("node", "key")
 
-    by_element = Window.partitionBy("element")
+    # Elements that the same groups hold are one list: its pairs meet once, at the first place of each group.
+    by_element, hashed = Window.partitionBy("element"), F.xxhash64("group")
     lists = (
         with_sets(docs, frequent, prefixes=True)
         .withColumn("least", F.min("group").over(by_element))
         .withColumn("most", F.max("group").over(by_element))
         .filter("least != most")
+        .withColumn("high", F.sum(F.shiftright(hashed, 32)).over(by_element))
+        .withColumn("low", F.sum(hashed.bitwiseAND(F.lit(0xFFFFFFFF))).over(by_element))
+        .withColumn("element", F.xxhash64("least", "most", "high", "low"))
+        .groupBy("element", "group", "size")
+        .agg(F.min("place").alias("place"))
         .withColumn("leader", F.min(F.struct("place", "size", "group")).over(by_element))
-        .select("element", "group", "size", "place", "leader")
-        .distinct()
         .checkpoint()
     )
     # One set stands for its group; the others of the group are compared with it.
