@@ -238,8 +238,9 @@ def link_documents(docs: DataFrame) -> DataFrame:
     """Classes of documents that links connect.
 
     Returns ``doc_id``, ``n_shingles`` (size of the set), ``component_id``, the
-    smallest ``doc_id`` of the class, and ``key``, ``xxhash64`` of ``doc_id`` and
-    ``text``, one row per input row. Texts are
+    smallest ``doc_id`` of the class, ``key``, ``xxhash64`` of ``doc_id`` and
+    ``text``, and ``class``, a number for the class itself that is null for texts
+    without words; one row per input row. Texts are
     lower-cased from A to Z. A text with fewer than five words has one element,
     all its words; a null text or one without words has none and is linked with
     nothing. Equal texts are linked, so repeated rows are in one class. A null
@@ -318,7 +319,7 @@ def link_documents(docs: DataFrame) -> DataFrame:
     )
     names = named.filter("class is not null").groupBy("class").agg(F.min("doc_id").alias("component_id"))
     return named.join(names, "class", "left").select(
-        "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"), "key"
+        "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"), "key", "class"
     )
 
 
@@ -331,7 +332,7 @@ def one_of_each_class(docs: DataFrame) -> DataFrame:
     """
     linked = link_documents(docs)
     single = F.when(F.col("n_shingles") == 0, F.col("key"))
-    order = Window.partitionBy(F.col("component_id"), single).orderBy(F.col("doc_id").asc_nulls_last(), "key")
+    order = Window.partitionBy(F.col("class"), single).orderBy(F.col("doc_id").asc_nulls_last(), "key")
     stays = linked.withColumn("turn", F.row_number().over(order)).filter("turn = 1").select("key")
     keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
     return keyed.join(stays, F.col("_key") == stays["key"], "left_semi").dropDuplicates(["_key"]).drop("_key")
@@ -339,4 +340,4 @@ def one_of_each_class(docs: DataFrame) -> DataFrame:
 
 def document_classes(spark: SparkSession, root: str) -> DataFrame:
     """The class of near duplicates that each document belongs to."""
-    return link_documents(Tables(spark, root)["documents"]).drop("key")
+    return link_documents(Tables(spark, root)["documents"]).drop("key", "class")

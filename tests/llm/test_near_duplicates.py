@@ -6,7 +6,7 @@ import re
 import pytest
 
 from starforge.llm.components import components
-from starforge.llm.near_duplicates import link_documents
+from starforge.llm.near_duplicates import link_documents, one_of_each_class
 from starforge.sources.tables import Tables
 
 
@@ -68,6 +68,14 @@ def test_chains_of_edited_copies(spark):
     assert got(docs.limit(0)) == []
 
 
+def test_one_document_of_each_class_stays_without_ids(spark):
+    texts = [" ".join(f"w{i}x{k}" for k in range(9)) for i in range(5)]
+    rows = [(None, t, "x") for t in texts] + [(None, texts[0].upper(), "y"), (7, texts[1], "z"), (None, None, "x"), (8, "", "x")]
+    kept = one_of_each_class(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert sorted((r.text or "").lower() for r in kept) == sorted(["", "", *texts])
+    assert {r.doc_id for r in kept} == {None, 7, 8}
+
+
 def test_components_of_long_paths_and_stars(spark):
     links = [(i, i + 1) for i in range(60)] + [(1000, i) for i in range(1001, 1200)] + [(5000, 5000)]
     random.Random(1).shuffle(links)
