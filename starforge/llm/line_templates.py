@@ -6,9 +6,9 @@ lines with the same words around their fields follow one template, and so do
 longer lines that differ within one quarter of their other words only: such a
 quarter is left out as a field of its own.
 
-A template counts as recurring by the different surroundings it is found in,
-not by the documents: copies of a document repeat its lines between the same
-neighbours, and they are left for the comparison of whole documents.
+A template recurs once two different texts hold it, wherever in them its lines
+stand. Copies of a whole text count as one: they are left for the comparison of
+whole documents.
 """
 
 from __future__ import annotations
@@ -28,8 +28,6 @@ from starforge.workspace import checkpoint_root
 LEADING = 3
 #: Parts of the other words, of which one may vary, and the least words of a line for that.
 PARTS, PARTED_WORDS = 4, 12
-#: Different surroundings, of 64 that are told apart, from which on a template recurs.
-SURROUNDINGS = 8
 #: Recurring templates that are sent to the lines; more are joined.
 SENT_TEMPLATES = 1 << 20
 
@@ -38,12 +36,12 @@ _FIELD = np.uint64(0x632BE59BD9B4E019)
 _STEP = np.uint64(0x9FB21C651E98DF25)
 
 
-def line_templates(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def line_templates(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Templates of all lines of a block.
 
-    Returns each line's row and place in it, a table with a column for the
-    whole template and one for each part left out (0 where there is none), and
-    a bit for the line's surroundings. Lines without words have templates 0.
+    Returns each line's row and place in it, and a table with a column for the
+    whole template and one for each part left out (0 where there is none).
+    Lines without words have templates 0.
     """
     ends = np.flatnonzero(block.data == 10)
     begins = np.unique(np.concatenate([block.bounds[:-1][np.diff(block.bounds) > 0], ends + 1]))
@@ -68,15 +66,10 @@ def line_templates(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
         rest = whole - sums[:, left_out] if left_out else whole
         use = counts >= (PARTED_WORDS if left_out else 1)
         templates[use, left_out] = mix(rest + counts.astype(np.uint64) * _FIELD + np.uint64(left_out))[use]
-    own = templates[:, 0]
-    before, after = np.append(np.uint64(0), own[:-1]), np.append(own[1:], np.uint64(0))
-    before[places == 0] = 0
-    after[np.append(places[1:] == 0, True)] = 0
-    around = np.uint64(1) << (mix(before * _STEP + after) >> np.uint64(58))
-    return rows, places, templates, around
+    return rows, places, templates
 
 
-def drop_recurring_lines(docs: DataFrame, surroundings: int = SURROUNDINGS) -> DataFrame:
+def drop_recurring_lines(docs: DataFrame) -> DataFrame:
     """Take recurring lines out of ``text`` and add ``n_lines`` and ``n_dropped``.
 
     A recurring template's lines stay in the document with the smallest
@@ -97,24 +90,24 @@ def drop_recurring_lines(docs: DataFrame, surroundings: int = SURROUNDINGS) -> D
     def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in word_blocks(batch.column("text"), lower=True):
-                rows, places, templates, around = line_templates(block)
+                rows, places, templates = line_templates(block)
                 line, kind = np.nonzero(templates)
                 own = batch.slice(block.first, len(block))
                 yield pa.RecordBatch.from_arrays(
                     [
-                        *[own.column(c).take(pa.array(rows[line])) for c in ("key", "rank")],
+                        *[own.column(c).take(pa.array(rows[line])) for c in ("key", "rank", "copy")],
                         pa.array(places[line], pa.int32()),
                         pa.array(templates[line, kind].view(np.int64)),
-                        pa.array(around[line].view(np.int64)),
                     ],
-                    names=["key", "rank", "line", "template", "around"],
+                    names=["key", "rank", "copy", "line", "template"],
                 )
 
-    found = keyed.select("key", "rank", "text").mapInArrow(lines, "key long, rank long, line int, template long, around long")
+    texts = keyed.select("key", "rank", F.xxhash64("text").alias("copy"), "text")
+    found = texts.mapInArrow(lines, "key long, rank long, copy long, line int, template long")
     recurring = (
         found.groupBy("template")
-        .agg(F.min("rank").alias("first"), F.bit_or("around").alias("around"))
-        .filter(F.bit_count("around") >= surroundings)
+        .agg(F.min("rank").alias("first"), F.min("copy").alias("one"), F.max("copy").alias("other"))
+        .filter("one != other")
         .select("template", "first")
         .checkpoint()
     )

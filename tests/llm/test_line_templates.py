@@ -25,6 +25,15 @@ def test_recurring_templates_go_and_prose_and_copies_stay(spark):
     assert all(got[100 + i].text == "\n".join(copy) for i in range(30))
 
 
+def test_fixed_blocks_and_lines_of_few_documents_go(spark):
+    header, notice = "Office of records\nAll rights reserved\nNot for resale", "Sent by the office"
+    texts = [f"{header}\nfirst {w}\n\n{notice}\n\nlast {w}" for w in ("ann", "bob", "cleo")]
+    docs = spark.createDataFrame([*enumerate(texts), (3, texts[0])], "doc_id long, text string")
+    got = {r.doc_id: r.text for r in drop_recurring_lines(docs).collect()}
+    assert got[0] == texts[0]
+    assert [got[1], got[2]] == ["first bob\n\n\nlast bob", "first cleo\n\n\nlast cleo"]
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (1, ""), (2, "\n\n"), (None, "a"), (3, "a\n"), (3, "a\n"), (4, "a " * 90_000)]
     rows += [(5 + i, f"u{chr(97 + i)}\nall the same\nv{chr(97 + i)}\n") for i in range(26)]
