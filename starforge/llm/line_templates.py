@@ -1,10 +1,13 @@
 """Drop lines that follow a template which recurs across documents.
 
 Lines are sorted into a tree of fixed depth: by their number of words, then by
-their leading words. A word with a digit is a variable field. Within a leaf,
-lines with the same words around their fields follow one template, and so do
-longer lines that differ within one quarter of their other words only: such a
-quarter is left out as a field of its own.
+their leading words. A word with a digit is a variable field, unless the line
+has more such words than fixed ones with letters: rows of numbers or dates say
+what they say by their digits, so they are compared by their exact words. Within
+a leaf, lines with the same words around their fields follow one template, and
+so do longer lines that differ within one quarter of their other words only:
+such a quarter is left out as a field of its own, if fixed words with letters
+prevail in the rest.
 
 A template recurs once two different texts hold it, wherever in them its lines
 stand. Copies of a whole text count as one: they are left for the comparison of
@@ -36,6 +39,12 @@ _FIELD = np.uint64(0x632BE59BD9B4E019)
 _STEP = np.uint64(0x9FB21C651E98DF25)
 
 
+def holds(block: Block, marked: np.ndarray) -> np.ndarray:
+    """Whether each word of a block has one of the marked bytes."""
+    places = np.flatnonzero(marked)
+    return np.searchsorted(places, block.ends) > np.searchsorted(places, block.starts)
+
+
 def line_templates(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Templates of all lines of a block.
 
@@ -51,20 +60,28 @@ def line_templates(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     places = np.arange(len(begins)) - np.searchsorted(rows, rows)
     edges = np.searchsorted(block.starts, np.append(begins, len(block.data)))
     counts = np.diff(edges)
-    digits = np.flatnonzero((block.data >= 48) & (block.data <= 57))
-    words = np.where(np.searchsorted(digits, block.ends) > np.searchsorted(digits, block.starts), _FIELD, block.hashes)
+    is_digit = (block.data >= 48) & (block.data <= 57)
+    lower = block.data | 32
+    fields, lettered = (holds(block, marked) for marked in (is_digit, ((lower >= 97) & (lower <= 122)) | (block.data >= 128)))
     line = np.repeat(np.arange(len(begins)), counts)
-    at = np.arange(len(words)) - edges[:-1][line]
+    at = np.arange(len(line)) - edges[:-1][line]
     steps = np.multiply.accumulate(np.full(int(counts.max(initial=0)) + 1, _STEP))
     part = np.where(at < LEADING, 0, 1 + np.maximum(at - LEADING, 0) * PARTS // np.maximum(counts[line] - LEADING, 1))
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * steps[at])])
     cuts = np.searchsorted(line * (PARTS + 1) + part, np.arange(len(begins) * (PARTS + 1) + 1))
-    sums = (sums[cuts[1:]] - sums[cuts[:-1]]).reshape(-1, PARTS + 1)
+
+    def by_part(values: np.ndarray) -> np.ndarray:
+        sums = np.concatenate([np.zeros(1, values.dtype), np.cumsum(values)])
+        return (sums[cuts[1:]] - sums[cuts[:-1]]).reshape(-1, PARTS + 1)
+
+    # How many more fixed words with letters than fields there are.
+    surplus = by_part(np.where(fields, -1, lettered.astype(np.int64)))
+    fixed = surplus.sum(axis=1)
+    sums = by_part(np.where(fields & (fixed >= 0)[line], _FIELD, block.hashes) * steps[at])
     whole = sums.sum(axis=1, dtype=np.uint64)
     templates = np.zeros((len(begins), PARTS + 1), dtype=np.uint64)
     for left_out in range(PARTS + 1):
         rest = whole - sums[:, left_out] if left_out else whole
-        use = counts >= (PARTED_WORDS if left_out else 1)
+        use = (counts >= PARTED_WORDS) & (fixed >= 0) & (fixed > surplus[:, left_out]) if left_out else counts > 0
         templates[use, left_out] = mix(rest + counts.astype(np.uint64) * _FIELD + np.uint64(left_out))[use]
     return rows, places, templates
 

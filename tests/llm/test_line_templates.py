@@ -34,6 +34,16 @@ def test_fixed_blocks_and_lines_of_few_documents_go(spark):
     assert [got[1], got[2]] == ["first bob\n\n\nlast bob", "first cleo\n\n\nlast cleo"]
 
 
+def test_rows_of_numbers_stay_unless_they_are_the_same(spark):
+    tables = [f"{i} {i * 7} {i * 11}\n2021-03-{i + 10}\nParis,{i},{i * 3}\n| {i} | {i + 1} |\nMay {i} {i + 5}\n1 2 3\nPage {i}" for i in range(10)]
+    long = [" ".join(["total", *(str(i * 50 + k) for k in range(15))]) for i in range(10)]
+    docs = spark.createDataFrame([(i, f"{t}\n{x}") for i, (t, x) in enumerate(zip(tables, long))], "doc_id long, text string")
+    got = {r.doc_id: r.text for r in drop_recurring_lines(docs).collect()}
+    assert got[0] == f"{tables[0]}\n{long[0]}"
+    for i in range(1, 10):
+        assert got[i] == f"{tables[i]}\n{long[i]}".replace(f"\n1 2 3\nPage {i}", "")
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (1, ""), (2, "\n\n"), (None, "a"), (3, "a\n"), (3, "a\n"), (4, "a " * 90_000)]
     rows += [(5 + i, f"u{chr(97 + i)}\nall the same\nv{chr(97 + i)}\n") for i in range(26)]
