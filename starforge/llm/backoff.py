@@ -1,20 +1,22 @@
 """Score texts with a weighted backoff automaton over words.
 
-Every context that is frequent enough to tell something about the next word is
-a state. A state has an arc, with a log-probability, for each word that often
-follows it, and a failure arc to the next shorter context for all others, with
-the weight that is left for them. The root has an arc for every word of the
-training texts and one for all unknown words, so its table grows with the
-corpus: the root's frequent words go to the tasks, the rest are joined.
-
-Contexts and arcs are kept from a fixed share of all words on, which bounds the
-part that is sent to the tasks whatever the size of the corpus.
+Every context that was seen more than once before the same word is a state. A
+state has an arc, with a log-probability, for each word that followed it more
+than once, and a failure arc to the next shorter context for all others, with the
+weight that is left for them. The root has an arc for every word of the training
+texts and one for all unknown words.
+
+All n-grams are counted exactly, and the tables of words and of longer n-grams
+grow with the corpus. Their frequent rows go to the tasks; the rest are joined.
+For that, each n-gram holds what it adds to a text's score wherever it occurs: as
+an arc, its log-probability less what the failure arcs and the shorter arc that it
+saves have added, and as a context, its failure arc for the word that follows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -29,12 +31,16 @@ from starforge.workspace import checkpoint_root
 
 #: Words from this share of all on are sent to the tasks: 2**20 words at most.
 COMMON_SHARE = 2.0**-20
-#: Share of all words from which on an n-gram becomes an arc: 2**17 arcs of each order at most.
+#: N-grams from this share of all words on are sent to the tasks: 2**17 of each order at most.
 ARC_SHARE = 2.0**-17
-#: Longest context in words. A context of two is left for the one that is its last word.
+#: How often an n-gram occurs at least to become an arc.
+LEAST_TIMES = 2
+#: Longest context in words.
 CONTEXT = 2
 #: Words that a task counts together.
 CHUNK_WORDS = 1 << 21
+#: Bits of a filter, as a power of two.
+FILTER_BITS = 27
 #: What each arc's count gives to words without an arc.
 DISCOUNT = 0.5
 
@@ -43,9 +49,9 @@ END = np.uint64(0x5851F42D4C957F2D)
 _AFTER = np.uint64(0xDA942042E4DD58B5)
 
 
-def after(context: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """The hash of a context with one more word."""
-    return mix(context * _AFTER + word)
+def after(context: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+    """The hash of an n-gram from those of all its words but the last, and but the first."""
+    return mix(context * _AFTER + shorter)
 
 
 def with_ends(block: Block) -> tuple[np.ndarray, np.ndarray]:
@@ -58,14 +64,15 @@ def with_ends(block: Block) -> tuple[np.ndarray, np.ndarray]:
     return words, offsets
 
 
-def contexts(words: np.ndarray, offsets: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For 1 to CONTEXT words before each word: the context's hash, and whether the row has so many."""
+def longer_grams(words: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For 1 to CONTEXT words before each word: where the row has so many, the context's hash and that of the n-gram without its first word."""
     place = np.arange(len(words)) - np.repeat(offsets[:-1], np.diff(offsets))
-    out, context = [], np.roll(words, 1)
+    grams = words
     for length in range(1, CONTEXT + 1):
-        out.append((context, place >= length))
-        context = after(np.roll(context, 1), np.roll(words, 1))
-    return out
+        context = np.roll(grams, 1)
+        at = np.flatnonzero(place >= length)
+        yield at, context[at], grams[at]
+        grams = after(context, grams)
 
 
 def _signed(values: np.ndarray) -> pa.Array:
@@ -95,50 +102,69 @@ def count_words(docs: DataFrame) -> DataFrame:
     return parts.groupBy("word").agg(F.sum("times").alias("times"))
 
 
-def count_arcs(docs: DataFrame, common: HashTable, total: int) -> DataFrame:
-    """N-grams of common words that make up ``ARC_SHARE`` of all words.
+class KeyFilter:
+    """Tells most hashes that a table lacks from those it has, in a fixed number of bits."""
 
-    A task hands on what makes up a quarter of that share of the words it
-    counts together. An n-gram's count is thus short by a quarter of the
-    threshold at most, and never too high.
+    def __init__(self, table: DataFrame):
+        """``table`` has ``key``. However long it is, no key of it is missed."""
+        slot = F.shiftrightunsigned("key", 64 - FILTER_BITS + 6)
+        bit = F.expr("shiftleft(1L, cast(key & 63 as int))")
+        slots = table.groupBy(slot.alias("slot")).agg(F.bit_or(bit).alias("bits")).toArrow()
+        self.bits = np.zeros(1 << (FILTER_BITS - 6), dtype=np.uint64)
+        self.bits[slots["slot"].to_numpy()] = slots["bits"].to_numpy().view(np.uint64)
+
+    def may_hold(self, hashes: np.ndarray) -> np.ndarray:
+        bits = self.bits[(hashes >> np.uint64(64 - FILTER_BITS + 6)).astype(np.int64)]
+        return (bits >> (hashes & np.uint64(63))) & np.uint64(1) > 0
+
+
+def count_grams(docs: DataFrame, length: int, shorter: DataFrame) -> DataFrame:
+    """All n-grams with ``length`` words before the last that occur ``LEAST_TIMES`` or more, with their exact counts.
+
+    ``shorter`` has the ``key`` of all n-grams with one word less that occur so
+    often: no n-gram occurs more often than its parts.
     """
-    sent = docs.sparkSession.sparkContext.broadcast(common)
+    sent = docs.sparkSession.sparkContext.broadcast(KeyFilter(shorter))
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def flush() -> Iterator[pa.RecordBatch]:
-            for length in range(1, CONTEXT + 1):
-                context, word = (np.concatenate([h[length - 1][i] for h in held]) for i in (0, 1))
-                keys, first, times = np.unique(after(context, word), return_index=True, return_counts=True)
-                often = times >= ARC_SHARE / 4 * size
-                own = first[often]
-                columns = [pa.array(np.full(len(own), length)), _signed(context[own]), _signed(word[own]), pa.array(times[often])]
-                yield pa.RecordBatch.from_arrays(columns, names=["length", "context", "word", "times"])
+        def flush() -> pa.RecordBatch:
+            context, rest = (np.concatenate(parts) for parts in zip(*held, strict=True))
+            _, first, times = np.unique(after(context, rest), return_index=True, return_counts=True)
+            columns = [_signed(context[first]), _signed(rest[first]), pa.array(times)]
+            return pa.RecordBatch.from_arrays(columns, names=["context", "shorter", "times"])
 
         held, size = [], 0
         for batch in batches:
             for block in word_blocks(batch.column("text"), lower=True):
                 words, offsets = with_ends(block)
-                known = sent.value.find(words) >= 0
-                own, use = [], known
-                for length, (context, there) in enumerate(contexts(words, offsets), 1):
-                    use = use & there & np.roll(known, length)
-                    own.append((context[use], words[use]))
-                held.append(own)
+                _, context, rest = list(longer_grams(words, offsets))[length - 1]
+                use = sent.value.may_hold(context) & sent.value.may_hold(rest)
+                held.append((context[use], rest[use]))
                 size += len(words)
                 if size >= CHUNK_WORDS:
-                    yield from flush()
+                    yield flush()
                     held, size = [], 0
         if held:
-            yield from flush()
+            yield flush()
+
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            context, rest = (batch.column(c).to_numpy().view(np.uint64) for c in ("context", "shorter"))
+            yield pa.RecordBatch.from_arrays([_signed(after(context, rest)), *batch.columns], names=["key", *batch.schema.names])
 
-    parts = docs.select("text").mapInArrow(counted, "length long, context long, word long, times long")
-    sums = parts.groupBy("length", "context", "word").agg(F.sum("times").alias("times"))
-    return sums.filter(F.col("times") >= max(2.0, 0.75 * ARC_SHARE * total))
+    parts = docs.select("text").mapInArrow(counted, "context long, shorter long, times long")
+    sums = parts.groupBy("context", "shorter").agg(F.sum("times").alias("times")).filter(F.col("times") >= LEAST_TIMES)
+    return sums.mapInArrow(keyed, "key long, context long, shorter long, times long")
 
 
 @dataclass
 class Automaton:
-    """The states and arcs that are sent to the tasks; logarithms are to base 10."""
+    """The states and arcs that are sent to the tasks, and a table of the others; logarithms are to base 10.
+
+    ``arc_logs`` and ``failure_logs`` are what an arc and a state add to the
+    score of the word read. ``joined`` has the ``key`` of every other n-gram and
+    the ``log`` that it adds as both; ``others`` is a filter of its keys.
+    """
 
     total: int
     distinct: int
@@ -149,6 +175,8 @@ class Automaton:
     arc_logs: np.ndarray
     states: HashTable
     failure_logs: np.ndarray
+    others: KeyFilter
+    joined: DataFrame | None
 
     def root_share(self, times: np.ndarray) -> np.ndarray:
         """The root's probability of a word seen ``times`` times; all unknown words share that of 0."""
@@ -164,84 +192,89 @@ class Automaton:
         """Read all rows of a block from left to right, side by side.
 
         Returns each word's log-probability and the count of each common word,
-        -1 for a rare one. A rare word lacks the root's share as yet.
-
-        The state before a word is the longest context that is one. A word
-        without an arc there takes failure arcs until it finds one.
+        -1 for a rare one. A rare word lacks the root's share as yet, and n-grams
+        that were not sent lack what they add.
         """
-        logs, waiting = np.zeros(len(words)), np.ones(len(words), dtype=bool)
-        for context, there in reversed(contexts(words, offsets)):
-            at = np.flatnonzero(waiting & there)
-            state = self.states.find(context[at])
-            at, state = at[state >= 0], state[state >= 0]
-            arc = self.arcs.find(after(context[at], words[at]))
-            found = arc >= 0
-            logs[at[found]] += self.arc_logs[arc[found]]
-            logs[at[~found]] += self.failure_logs[state[~found]]
-            waiting[at[found]] = False
         place = self.common.find(words)
         times = np.full(len(words), -1, dtype=np.int64)
         times[place >= 0] = self.times[place[place >= 0]]
-        at_root = waiting & (place >= 0)
-        logs[at_root] += np.log10(self.root_share(times[at_root]))
+        logs = np.zeros(len(words))
+        logs[place >= 0] = np.log10(self.root_share(times[place >= 0]))
+        for at, context, shorter in longer_grams(words, offsets):
+            for table, added, keys in (
+                (self.states, self.failure_logs, context),
+                (self.arcs, self.arc_logs, after(context, shorter)),
+            ):
+                found = table.find(keys)
+                logs[at[found >= 0]] += added[found[found >= 0]]
         return logs, times
 
+    def not_sent(self, words: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places and hashes of the n-grams of a block that may be in ``joined``, by place."""
+        places, found = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+        for at, context, shorter in longer_grams(words, offsets):
+            keys = after(context, shorter)
+            use = self.others.may_hold(keys)
+            use[use] = self.arcs.find(keys[use]) < 0
+            places.append(at[use])
+            found.append(keys[use])
+        places, found = np.concatenate(places), np.concatenate(found)
+        order = np.argsort(places, kind="stable")
+        return places[order], found[order]
 
-def build(common: pa.Table, arcs: pa.Table, total: int, distinct: int, once: int, twice: int) -> Automaton:
-    """Turn counts into arcs and failure arcs, the shorter contexts first.
 
-    ``common`` has words and times, ``arcs`` lengths, contexts, words and
-    times; both are bounded by their shares. What a state's arcs leave goes to
-    its failure arc, so that the probabilities of all words sum to 1.
-    """
-    words = common["word"].to_numpy().view(np.uint64)
-    order = np.argsort(words)
-    table = HashTable(words[order])
-    empty = HashTable(np.zeros(0, np.uint64))
-    discount = once / (once + 2 * twice) if once and twice else DISCOUNT
-    model = Automaton(total, distinct, discount, table, common["times"].to_numpy()[order], empty, np.zeros(0), empty, np.zeros(0))
-    length, times = arcs["length"].to_numpy(), arcs["times"].to_numpy()
-    context, word = (arcs[c].to_numpy().view(np.uint64) for c in ("context", "word"))
-    keys, shares = after(context, word), np.zeros(len(times))
-    for n in range(1, CONTEXT + 1):
-        own = np.flatnonzero(length == n)
-        if not len(own):
-            break
-        states, of = np.unique(context[own], return_inverse=True)
-        root = model.root_share(model.times[table.find(word[own])])
-        if n == 1:
-            seen, lower = model.times[table.find(states)], root
-        else:
-            # A longer context was itself counted as an arc; its last words are the shorter context.
-            earlier = np.flatnonzero(length == n - 1)
-            earlier = earlier[np.argsort(keys[earlier])]
-            came = earlier[HashTable(keys[earlier]).find(states)]
-            seen, tails = times[came], word[came]
-            arc, state = model.arcs.find(after(tails[of], word[own])), model.states.find(tails[of])
-            lower = np.where(arc >= 0, 10 ** model.arc_logs[arc], 10 ** model.failure_logs[state] * root)
-        shares[own] = (times[own] - DISCOUNT) / seen[of]
-        left = 1 - np.bincount(of, shares[own])
-        rest = np.maximum(1 - np.bincount(of, lower), 1e-9)
-        ranked = np.argsort(all_keys := np.concatenate([model.arcs.keys, keys[own]]))
-        model.arc_logs = np.concatenate([model.arc_logs, np.log10(shares[own])])[ranked]
-        model.arcs = HashTable(all_keys[ranked])
-        ranked = np.argsort(all_states := np.concatenate([model.states.keys, states]))
-        model.failure_logs = np.concatenate([model.failure_logs, np.log10(left / rest)])[ranked]
-        model.states = HashTable(all_states[ranked])
-    return model
+def _table(rows: pa.Table, key: str, value: str) -> tuple[HashTable, np.ndarray]:
+    """The rows that have a value, as a table of keys and the values in its order."""
+    rows = rows.filter(pc.is_valid(rows[value]))
+    keys = rows[key].to_numpy().view(np.uint64)
+    order = np.argsort(keys)
+    return HashTable(keys[order]), rows[value].to_numpy()[order]
 
 
 def train(docs: DataFrame) -> tuple[Automaton, DataFrame]:
-    """The automaton of some texts, and the count of every word for the root's other arcs."""
+    """The automaton of some texts, and the count and failure arc of every word.
+
+    What a state's arcs leave goes to its failure arc, so that the
+    probabilities of all words sum to 1.
+    """
     checkpoint_root(docs.sparkSession)
     counts = count_words(docs).checkpoint()
     total, distinct, once, twice = counts.agg(
         F.coalesce(F.sum("times"), F.lit(0)), F.count("*"), F.count_if(F.col("times") == 1), F.count_if(F.col("times") == 2)
     ).first()
-    common = counts.filter(F.col("times") >= COMMON_SHARE * total).toArrow()
-    often = common.filter(pc.greater_equal(common["times"], ARC_SHARE * total / 2))
-    frequent = HashTable(np.sort(often["word"].to_numpy().view(np.uint64)))
-    return build(common, count_arcs(docs, frequent, total).toArrow(), total, distinct, once, twice), counts
+    discount = once / (once + 2 * twice) if once and twice else DISCOUNT
+    lower = counts.filter(F.col("times") >= LEAST_TIMES).select(
+        F.col("word").alias("key"), "times", ((F.col("times") - discount) / max(total, 1)).alias("share")
+    )
+    orders, failures = [], []
+    for length in range(1, CONTEXT + 1):
+        # The shorter arc of each n-gram is there, as it occurs no less often.
+        grams = count_grams(docs, length, lower).join(lower.select(F.col("key").alias("shorter"), F.col("share").alias("instead")), "shorter")
+        grams = grams.drop("shorter").checkpoint()
+        left = 1 - (F.col("followed") - DISCOUNT * F.col("arcs")) / F.col("seen")
+        states = (
+            grams.groupBy("context")
+            .agg(F.sum("times").alias("followed"), F.count("*").alias("arcs"), F.sum("instead").alias("covered"))
+            .join(lower.select(F.col("key").alias("context"), F.col("times").alias("seen")), "context")
+            .select("context", "seen", F.log10(left / F.greatest(1 - F.col("covered"), F.lit(1e-9))).alias("failure"))
+            .checkpoint()
+        )
+        share = (F.col("times") - DISCOUNT) / F.col("seen")
+        arc = F.log10(share) - F.log10("instead") - F.col("failure")
+        lower = grams.join(states, "context").select("key", "times", share.alias("share"), arc.alias("arc")).checkpoint()
+        orders.append(lower.drop("share"))
+        failures.append(states.select(F.col("context").alias("key"), "failure"))
+    counts = counts.join(failures[0].withColumnRenamed("key", "word"), "word", "left").checkpoint()
+    grams = orders[-1].withColumn("failure", F.lit(None).cast("double"))
+    for arcs, failure in zip(orders[:-1], failures[1:], strict=True):
+        grams = grams.unionAll(arcs.join(failure, "key", "left"))
+    grams = grams.checkpoint()
+    often = F.col("times") >= ARC_SHARE * total
+    common, sent = counts.filter(F.col("times") >= COMMON_SHARE * total).toArrow(), grams.filter(often).toArrow()
+    joined = grams.filter(~often).select("key", (F.col("arc") + F.coalesce("failure", F.lit(0.0))).alias("log"))
+    states = pa.concat_tables([common.select(["word", "failure"]).rename_columns(["key", "failure"]), sent.select(["key", "failure"])])
+    tables = (*_table(common, "word", "times"), *_table(sent, "key", "arc"), *_table(states, "key", "failure"))
+    return Automaton(total, distinct, discount, *tables, KeyFilter(joined), joined), counts
 
 
 def score_texts(docs: DataFrame, model: Automaton, counts: DataFrame) -> DataFrame:
@@ -254,7 +287,7 @@ def score_texts(docs: DataFrame, model: Automaton, counts: DataFrame) -> DataFra
     itself is not returned.
     """
     added = ("n_tokens", "n_known", "base_score", "score")
-    sent = docs.sparkSession.sparkContext.broadcast(model)
+    sent = docs.sparkSession.sparkContext.broadcast(replace(model, joined=None))
     source = docs.drop(*added)
     kept = [c for c in source.columns if c != "text"]
     fields = ", ".join(f"`{c}` {source.schema[c].dataType.simpleString()}" for c in kept)
@@ -271,29 +304,38 @@ def score_texts(docs: DataFrame, model: Automaton, counts: DataFrame) -> DataFra
                     np.add.reduceat(np.where(common, sent.value.base_log(np.maximum(times, 0)), 0.0), begins),
                     np.add.reduceat(logs, begins),
                 )
-                lists = pa.ListArray.from_arrays(pa.array(np.searchsorted(rare, offsets), pa.int32()), _signed(words[rare]))
+                places, longer = sent.value.not_sent(words, offsets)
+                lists = [
+                    pa.ListArray.from_arrays(pa.array(np.searchsorted(at, offsets), pa.int32()), _signed(keys))
+                    for at, keys in ((rare, words[rare]), (places, longer))
+                ]
                 own = batch.slice(block.first, len(block))
-                columns = [*[own.column(c) for c in kept], *map(pa.array, sums), lists]
-                yield pa.RecordBatch.from_arrays(columns, names=[*kept, *added, "rare"])
+                columns = [*[own.column(c) for c in kept], *map(pa.array, sums), *lists]
+                yield pa.RecordBatch.from_arrays(columns, names=[*kept, *added, "rare", "longer"])
 
-    kinds = "n_tokens long, n_known long, base_score double, score double, rare array<long>"
+    kinds = "n_tokens long, n_known long, base_score double, score double, rare array<long>, longer array<long>"
     read = source.mapInArrow(scored, f"{fields}, {kinds}" if kept else kinds)
     read = read.withColumn("row", F.monotonically_increasing_id()).checkpoint()
     times = F.coalesce("times", F.lit(0))
     unknown = float(model.root_share(np.zeros(1))[0]) or 1.0
     share = F.when(times > 0, (times - model.discount) / max(model.total, 1)).otherwise(unknown)
-    rest = (
+    words = (
         read.select("row", F.explode("rare").alias("word"))
         .join(counts, "word", "left")
-        .select(F.col("row").alias("of"), times.alias("times"))
-        .repartition("of")
-        .groupBy("of")
-        .agg(
-            F.count_if(times > 0).alias("more_known"),
-            F.sum(F.log10((times + 1) / (model.total + model.distinct + 1))).alias("more_base"),
-            F.sum(F.log10(share)).alias("more_score"),
+        .select(
+            F.col("row").alias("of"),
+            (times > 0).cast("long").alias("known"),
+            F.log10((times + 1) / (model.total + model.distinct + 1)).alias("base"),
+            (F.log10(share) + F.coalesce("failure", F.lit(0.0))).alias("log"),
         )
     )
+    longer = (
+        read.select("row", F.explode("longer").alias("key"))
+        .join(model.joined, "key")
+        .select(F.col("row").alias("of"), F.lit(0).cast("long").alias("known"), F.lit(0.0).alias("base"), "log")
+    )
+    more = [F.sum(c).alias(name) for c, name in (("known", "more_known"), ("base", "more_base"), ("log", "more_score"))]
+    rest = words.unionAll(longer).groupBy("of").agg(*more)
     return read.join(rest, F.col("row") == F.col("of"), "left").select(
         *[F.col(f"`{c}`") for c in kept],
         "n_tokens",
