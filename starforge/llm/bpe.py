@@ -13,6 +13,7 @@ import json
 import os
 import re
 from collections.abc import Iterator
+from operator import add
 
 import pyarrow as pa
 import regex
@@ -26,6 +27,8 @@ from starforge.sources.tables import Tables
 VOCABULARY_FILE = "word_bpe_49k.json"
 #: Entries of a worker's table of encoded runs and of fragments; a full table starts anew.
 TABLE_ENTRIES = 300_000
+#: Longer runs and fragments hardly repeat and are not kept, so a table's size is bounded in bytes too.
+LONGEST_KEPT = 64
 #: Rows encoded before their ids are handed on, which bounds a worker's memory.
 ROWS_AT_ONCE = 256
 
@@ -81,33 +84,40 @@ class FragmentEncoder(dict):
 
     def fragments(self, piece: str) -> list[str]:
         """Cut a piece, in byte letters, between every two letters that no token joins."""
+        if self._joined.issuperset(map(add, piece, piece[1:])):
+            return [piece]
         cuts = [i for i in range(1, len(piece)) if piece[i - 1 : i + 1] not in self._joined]
         return [piece[a:b] for a, b in zip([0, *cuts], [*cuts, len(piece)], strict=True)]
 
     def _encode(self, fragment: str, last: bool) -> str:
         ids = self._fragments.get((fragment, last))
         if ids is None:
-            if len(self._fragments) >= TABLE_ENTRIES:
-                self._fragments.clear()
-            ids = " ".join(str(t.id) for t in (self._ending if last else self._inner).tokenize(fragment))
-            self._fragments[fragment, last] = ids
+            ids = " ".join([str(t.id) for t in (self._ending if last else self._inner).tokenize(fragment)])
+            if len(fragment) <= LONGEST_KEPT:
+                if len(self._fragments) >= TABLE_ENTRIES:
+                    self._fragments.clear()
+                self._fragments[fragment, last] = ids
         return ids
 
     def __missing__(self, run: str) -> str:
         if _UNUSUAL.search(run):
             pieces = [piece for piece, _ in self._pieces(run)]
         else:
-            letters = self._letters
-            pieces = ["".join(map(letters.__getitem__, p.encode())) for p in self._pattern.findall(run)]
+            pieces = self._pattern.findall(run)
+            # A printable letter of ASCII stands for its own byte.
+            if not (run.isascii() and run.isprintable()):
+                pieces = ["".join(map(self._letters.__getitem__, p.encode())) for p in pieces]
         ids = []
         for piece in pieces:
-            parts = self.fragments(piece)
-            ids += [self._encode(part, False) for part in parts[:-1]]
-            ids.append(self._encode(parts[-1], True))
-        if len(self) >= TABLE_ENTRIES:
-            self.clear()
-        self[run] = " ".join(ids)
-        return self[run]
+            *inner, last = self.fragments(piece)
+            ids += [self._encode(part, False) for part in inner]
+            ids.append(self._encode(last, True))
+        joined = " ".join(ids)
+        if len(run) <= LONGEST_KEPT:
+            if len(self) >= TABLE_ENTRIES:
+                self.clear()
+            self[run] = joined
+        return joined
 
     def _plain(self, text: str) -> str:
         if _UNUSUAL.search(text):
@@ -131,19 +141,19 @@ class FragmentEncoder(dict):
 _ENCODERS: dict[int, FragmentEncoder] = {}
 
 
-def encode_documents(docs: DataFrame, vocabulary: str | None = None, text: str = "text") -> DataFrame:
-    """Add ``n_tokens``, ``ids`` and ``decoded`` to every row, from its whole text.
+def encode_documents(docs: DataFrame, vocabulary: str | None = None, text: str = "text", decode: bool = True) -> DataFrame:
+    """Add ``n_tokens``, ``ids`` and, with ``decode``, ``decoded`` to every row, from its whole text.
 
     ``ids`` holds decimal ids joined by a space, ``decoded`` the text that
     they decode to. Both are empty for a null or empty text. All other columns
-    stay, but earlier ones under these three names are replaced. Repeated rows
+    stay, but earlier ones under the new names are replaced. Repeated rows
     are encoded each; an empty table gives an empty result.
 
     ``vocabulary`` is a file that the Spark driver can read; its content goes to the tasks.
     """
     with open(vocabulary or default_vocabulary(), encoding="utf-8") as file:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
-    added = {"n_tokens": pa.int64(), "ids": pa.string(), "decoded": pa.string()}
+    added = {"n_tokens": "long", "ids": "string"} | ({"decoded": "string"} if decode else {})
     kept = [c for c in docs.columns if c.lower() not in added or c == text]
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,12 +165,13 @@ def encode_documents(docs: DataFrame, vocabulary: str | None = None, text: str =
             for begin in range(0, len(batch), ROWS_AT_ONCE):
                 rows = batch.slice(begin, ROWS_AT_ONCE)
                 ids = [encoder.encode(t) if t else "" for t in rows.column(text).to_pylist()]
-                new = ([i.count(" ") + 1 if i else 0 for i in ids], ids, [encoder.decode(i) for i in ids])
-                arrays = [pa.array(v, kind) for v, kind in zip(new, added.values(), strict=True)]
-                yield pa.RecordBatch.from_arrays([*rows.columns, *arrays], names=[*rows.schema.names, *added])
+                new = [pa.array([i.count(" ") + 1 if i else 0 for i in ids], pa.int64()), pa.array(ids, pa.string())]
+                if decode:
+                    new.append(pa.array(map(encoder.decode, ids), pa.string()))
+                yield pa.RecordBatch.from_arrays([*rows.columns, *new], names=[*rows.schema.names, *added])
 
     source = docs.select(*[F.col(f"`{c}`") for c in kept])
-    return source.mapInArrow(encoded, extended(source.schema, n_tokens="long", ids="string", decoded="string"))
+    return source.mapInArrow(encoded, extended(source.schema, **added))
 
 
 def document_tokens(spark: SparkSession, root: str) -> DataFrame:

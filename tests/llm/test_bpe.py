@@ -48,3 +48,16 @@ def test_nulls_repeats_clashing_columns_and_no_rows(spark):
     assert [(r.doc_id, r.n_tokens) for r in out] == [(1, 0), (1, 0), (2, 2), (2, 2)]
     assert out[0].ids == "" and out[0].decoded == "" and out[2].decoded == "the</w> the</w>"
     assert encode_documents(docs.limit(0)).count() == 0
+
+
+def test_texts_are_decoded_only_when_asked(spark):
+    docs = spark.createDataFrame([(1, "the cat", "kept")], "doc_id long, text string, decoded string")
+    plain = encode_documents(docs, decode=False)
+    assert plain.columns == ["doc_id", "text", "decoded", "n_tokens", "ids"] and plain.first().decoded == "kept"
+
+
+def test_long_runs_are_encoded_but_not_kept(pair):
+    ours, library = pair
+    run = "qzx" * 50
+    assert ours.encode(run) == " ".join(map(str, library.encode(run, add_special_tokens=False).ids))
+    assert run not in ours and all(len(fragment) <= 64 for fragment, _ in ours._fragments)
