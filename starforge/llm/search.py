@@ -89,7 +89,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     that sums are exact. Queries are the rows that ``is_query`` selects. Blocks
     of queries meet blocks of rows, and only each meeting's best are handed on.
     Returns ``query_id``, ``rank``, ``id`` and ``score``; equal scores go to
-    the smaller id. A shorter vector counts as ending in zeros. Repeated rows
+    the smaller id, a null one last. A shorter vector counts as ending in zeros. Repeated rows
     are rows of their own. Fewer rows than ``k`` are all returned.
     """
     checkpoint_root(vectors.sparkSession)
@@ -114,19 +114,22 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
         if not len(asked) or not len(held):
             return pa.table({n: pa.array([], pa.int64()) for n in names})
         width = max(pc.max(pc.list_value_length(t["values"])).as_py() for t in (asked, held))
-        ids, places = np.asarray(held["id"]), {r: i for i, r in enumerate(held["row"].to_pylist())}
+        ids, places = np.asarray(held["id"].fill_null(2**63 - 1)), {r: i for i, r in enumerate(held["row"].to_pylist())}
         own = np.array([places.get(r, -1) for r in asked["row"].to_pylist()])
         index, found = ImpactIndex.of(matrix(held, width)), []
         for i, best, scores in index.search(matrix(asked, width), k, ids, own):
-            found.append((np.full(len(best), i), ids[best], scores.astype(np.int64)))
+            found.append((np.full(len(best), i), best, scores.astype(np.int64)))
         query, near, scores = map(np.concatenate, zip(*found, strict=True))
-        return pa.table([np.asarray(asked["row"])[query], np.asarray(asked["id"])[query], near, scores], names=names)
+        return pa.table([asked["row"].take(query), asked["id"].take(query), held["id"].take(near), scores], names=names)
 
     keys = ("index_block", "query_block")
     left = dealt(queries, "query_block", query_blocks, "index_block", index_blocks).groupBy(*keys)
-    right = dealt(rows, "index_block", index_blocks, "query_block", query_blocks).groupBy(*keys)
+    # Both sides come from one table. Under shared column identities, Spark would drop from the
+    # right side what the caller does not read of the left.
+    renewed = rows.select(*[F.col(c).alias(c) for c in rows.columns])
+    right = dealt(renewed, "index_block", index_blocks, "query_block", query_blocks).groupBy(*keys)
     best = left.cogroup(right).applyInArrow(answer, "query_row long, query_id long, id long, score long")
-    order = Window.partitionBy("query_row").orderBy(F.col("score").desc(), "id")
+    order = Window.partitionBy("query_row").orderBy(F.col("score").desc(), F.col("id").asc_nulls_last())
     return (
         best.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select("query_id", "rank", "id", "score")
     )

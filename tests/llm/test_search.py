@@ -35,6 +35,15 @@ def test_ties_repeats_and_few_rows(spark, monkeypatch, rows):
     assert sorted(map(tuple, got.collect())) == brute(rows, lambda i: i % 2 == 0, 3)
 
 
+def test_any_choice_of_columns_and_null_ids(spark):
+    rows = spark.createDataFrame([(None, [3.0]), (None, [3.0]), (2, [2.0]), (4, [3.0]), (5, [9.0])], "id long, values array<double>")
+    near = nearest(rows, F.coalesce("id", F.lit(0)) % 2 == 0, 2)
+    assert near.count() == 8
+    want = [(4, 6), (4, 9), (4, 9), (5, 18), (5, 27), (5, 27), (5, 27), (None, 9)]
+    assert sorted(map(tuple, near.select("id", "score").collect()), key=str) == want
+    assert near.select("rank").distinct().count() == 2
+
+
 def test_unusable_vectors_take_no_part(spark):
     rows = [(1, None), (2, [1.0, None]), (3, [float("nan")]), (4, [float("-inf")]), (5, [0.999, -0.001])]
     got = whole_vectors(spark.createDataFrame(rows, "id long, v array<float>"), "id", "v", 256).collect()
