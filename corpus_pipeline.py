@@ -39,7 +39,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of each document."""
-    return bpe.encode_documents(docs).select("doc_id", "lang", "source", "n_tokens", "ids")
+    return bpe.encode_documents(docs, decode=False).select("doc_id", "lang", "source", "n_tokens", "ids")
 
 
 STAGES = [
