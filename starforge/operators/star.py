@@ -119,19 +119,23 @@ def valid_customer_keys(customer: DataFrame, nation: DataFrame) -> DataFrame:
         F.col("c_custkey").alias("customer_key"))
 
 
-def star_lines(tables, columns: Iterable[str]) -> DataFrame:
+def star_lines(tables, columns: Iterable[str], with_supplier: bool = True) -> DataFrame:
     """Current lines that survive the star joins, with their supplier key.
 
     A line survives when it has an order, its customer has a nation and its
     supplier has a nation. Customer and supplier keys are unique, so these
     joins only filter; they are semi joins that carry no dimension columns.
     The customer filter is applied to orders, which are a quarter of the
-    lines, before the lines meet them.
+    lines, before the lines meet them. Callers that sum per supplier and join
+    the suppliers afterwards pass ``with_supplier=False`` and spare the lines
+    that join.
     """
     cur = current_lines(tables.src_lineitem, ["l_orderkey", "l_suppkey", *columns])
     orders = tables.src_orders.select("o_orderkey", "o_custkey")
     custs = valid_customer_keys(tables.src_customer, tables.nation)
     orders = orders.join(custs, orders.o_custkey == custs.customer_key, "left_semi")
-    supp = dim_supplier(tables.src_supplier, tables.nation).select("supplier_key")
     lines = cur.join(orders, cur.l_orderkey == orders.o_orderkey, "inner").drop("o_orderkey")
+    if not with_supplier:
+        return lines
+    supp = dim_supplier(tables.src_supplier, tables.nation).select("supplier_key")
     return lines.join(supp, lines.l_suppkey == supp.supplier_key, "left_semi")

@@ -31,7 +31,7 @@ star AS (
 def quarterly_revenue_by_supplier_nation(spark: SparkSession, root: str) -> DataFrame:
     """Revenue and lines per supplier nation, ship year and quarter, via the calendar."""
     t = Tables(spark, root)
-    lines = star_lines(t, ["l_shipdate", "l_extendedprice", "l_discount"]).where(
+    lines = star_lines(t, ["l_shipdate", "l_extendedprice", "l_discount"], with_supplier=False).where(
         F.col("l_shipdate").isNotNull())
     per_day = lines.groupBy("l_suppkey", "l_shipdate").agg(
         F.sum(discounted_price()).alias("rev"), F.count(F.lit(1)).alias("n"))
@@ -59,7 +59,6 @@ def revenue_rollup_by_region(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     cur = current_lines(t.src_lineitem, ["l_suppkey", "l_extendedprice", "l_discount"])
     supp = dim_supplier(t.src_supplier, t.nation).select("supplier_key")
-    cur = cur.join(supp, cur.l_suppkey == supp.supplier_key, "left_semi")
     nation = F.broadcast(t.nation.select("n_nationkey", "n_name", "n_regionkey"))
     region = F.broadcast(t.region.select("r_regionkey", "r_name"))
     cust = t.src_customer.select("c_custkey", "c_nationkey")
@@ -69,8 +68,11 @@ def revenue_rollup_by_region(spark: SparkSession, root: str) -> DataFrame:
                           F.col("c_nationkey") == F.col("n_nationkey"), "left_semi")
                     .select("o_orderkey", "c_nationkey"))
     lines = cur.join(order_nation, cur.l_orderkey == order_nation.o_orderkey, "inner")
-    per_nation = lines.groupBy("c_nationkey").agg(
+    per_supplier = lines.groupBy("l_suppkey", "c_nationkey").agg(
         F.sum(discounted_price()).alias("rev"), F.count(F.lit(1)).alias("n"))
+    # Not a semi join, which Spark would push back below the sums. Supplier keys are unique.
+    per_supplier = per_supplier.join(supp, per_supplier.l_suppkey == supp.supplier_key, "inner")
+    per_nation = per_supplier.groupBy("c_nationkey").agg(F.sum("rev").alias("rev"), F.sum("n").alias("n"))
     named = (per_nation.join(nation, per_nation.c_nationkey == nation.n_nationkey, "inner")
              .join(region, F.col("n_regionkey") == region.r_regionkey, "left"))
     rolled = named.rollup("r_name", "n_name").agg(
@@ -96,7 +98,7 @@ GROUP BY ROLLUP (r.r_name, star.customer_nation)
 def top_suppliers_per_nation(spark: SparkSession, root: str) -> DataFrame:
     """The three suppliers with the most revenue in each supplier nation."""
     t = Tables(spark, root)
-    lines = star_lines(t, ["l_extendedprice", "l_discount"])
+    lines = star_lines(t, ["l_extendedprice", "l_discount"], with_supplier=False)
     per_supp = lines.groupBy("l_suppkey").agg(F.sum(discounted_price()).cast(REVENUE)
                                               .alias("revenue"))
     ds = dim_supplier(t.src_supplier, t.nation).select("supplier_key", "s_name", "n_name")

@@ -95,7 +95,9 @@ def local_supplier_volume(spark: SparkSession, root: str) -> DataFrame:
     asia = _nations_in_region(t, "ASIA").select("n_nationkey", "n_name")
     orders = t.src_orders.where((F.col("o_orderdate") >= F.lit(D(1994, 1, 1)))
                                 & (F.col("o_orderdate") < F.lit(D(1995, 1, 1))))
+    # Customers outside the region drop before any order or line is moved for them.
     cust = t.src_customer.select("c_custkey", "c_nationkey")
+    cust = cust.join(asia, cust.c_nationkey == asia.n_nationkey, "left_semi")
     order_nation = orders.join(cust, orders.o_custkey == cust.c_custkey, "inner").select(
         "o_orderkey", "c_nationkey")
     cur = current_lines(t.src_lineitem, ["l_suppkey", "l_extendedprice", "l_discount"])
@@ -162,12 +164,14 @@ def volume_shipping_between_nations(spark: SparkSession, root: str) -> DataFrame
                                          "l_discount"])
     cur = cur.where((F.col("l_shipdate") >= F.lit(D(1995, 1, 1)))
                     & (F.col("l_shipdate") <= F.lit(D(1996, 12, 31))))
-    joined = (cur.join(order_side, cur.l_orderkey == order_side.o_orderkey, "inner")
-              .join(supp, cur.l_suppkey == supp.s_suppkey, "inner")
+    lines = cur.join(order_side, cur.l_orderkey == order_side.o_orderkey, "inner")
+    # A few rows per supplier, not the lines, meet the suppliers.
+    partial = lines.groupBy("l_suppkey", "cust_nation", F.year("l_shipdate").alias("l_year")).agg(
+        F.sum(discounted_price()).alias("rev"))
+    joined = (partial.join(supp, partial.l_suppkey == supp.s_suppkey, "inner")
               .where(F.col("supp_nation") != F.col("cust_nation")))
-    return joined.groupBy("supp_nation", "cust_nation",
-                          F.year("l_shipdate").alias("l_year")).agg(
-        revenue_sum().alias("revenue"))
+    return joined.groupBy("supp_nation", "cust_nation", "l_year").agg(
+        F.sum("rev").cast(REVENUE).alias("revenue"))
 
 
 VOLUME_SHIPPING_BETWEEN_NATIONS_SQL = f"""
@@ -203,9 +207,9 @@ def national_market_share(spark: SparkSession, root: str) -> DataFrame:
     cur = current_lines(t.src_lineitem, ["l_partkey", "l_suppkey", "l_extendedprice",
                                          "l_discount"])
     lines = cur.join(parts, cur.l_partkey == parts.p_partkey, "left_semi")
-    joined = (lines.join(orders, lines.l_orderkey == orders.o_orderkey, "inner")
-              .join(supp, lines.l_suppkey == supp.s_suppkey, "inner")
-              .withColumn("volume", discounted_price()))
+    partial = (lines.join(orders, lines.l_orderkey == orders.o_orderkey, "inner")
+               .groupBy("l_suppkey", "o_year").agg(F.sum(discounted_price()).alias("volume")))
+    joined = partial.join(supp, partial.l_suppkey == supp.s_suppkey, "inner")
     sums = joined.groupBy("o_year").agg(
         F.sum(F.when(F.col("n_name") == "NATION_6", F.col("volume")).otherwise(F.lit(0)))
         .alias("nation_volume"),
@@ -601,6 +605,7 @@ def potential_part_promotion(spark: SparkSession, root: str) -> DataFrame:
     cur = current_lines(t.src_lineitem, ["l_partkey", "l_suppkey", "l_shipdate", "l_quantity"])
     shipped = (cur.where((F.col("l_shipdate") >= F.lit(D(1994, 1, 1)))
                          & (F.col("l_shipdate") < F.lit(D(1995, 1, 1))))
+               .join(parts, F.col("l_partkey") == F.col("p_partkey"), "left_semi")
                .groupBy("l_partkey", "l_suppkey").agg(F.sum("l_quantity").alias("qty")))
     qualifying = off.join(shipped, (off.ps_partkey == shipped.l_partkey)
                           & (off.ps_suppkey == shipped.l_suppkey), "inner").where(
@@ -632,24 +637,22 @@ WHERE s.s_nationkey = n.n_nationkey AND n.n_name = 'NATION_3'
 def suppliers_kept_orders_waiting(spark: SparkSession, root: str) -> DataFrame:
     """NATION_20 suppliers who alone were late on multi-supplier F-status orders; top 100.
 
-    Per order, the number of distinct suppliers and of distinct late
-    suppliers decide it without pairing lines: a late line of supplier S
-    counts when its order has two or more suppliers and S is its only late
-    one.
+    Per order, the least and the greatest supplier, of all lines and of the
+    late ones, decide it without pairing or listing lines: a late line of
+    supplier S counts when its order has two or more suppliers and S is its
+    only late one.
     """
     t = Tables(spark, root)
-    cur = current_lines(t.src_lineitem, ["l_suppkey", "l_commitdate", "l_receiptdate"])
-    late = F.coalesce(F.col("l_receiptdate") > F.col("l_commitdate"), F.lit(False))
-    cur = cur.withColumn("late", late)
-    per_order = cur.groupBy(F.col("l_orderkey").alias("k_orderkey")).agg(
-        F.count_distinct("l_suppkey").alias("suppliers"),
-        F.count_distinct(F.when(F.col("late"), F.col("l_suppkey"))).alias("late_suppliers"))
-    waiting = per_order.where((F.col("suppliers") >= 2) & (F.col("late_suppliers") == 1))
     orders = t.src_orders.where(F.col("o_orderstatus") == "F").select("o_orderkey")
-    counted = (cur.where(F.col("late") & F.col("l_suppkey").isNotNull())
-               .join(waiting, F.col("l_orderkey") == F.col("k_orderkey"), "left_semi")
-               .join(orders, F.col("l_orderkey") == F.col("o_orderkey"), "left_semi"))
-    per_supp = counted.groupBy("l_suppkey").agg(F.count(F.lit(1)).alias("numwait"))
+    cur = current_lines(t.src_lineitem, ["l_suppkey", "l_commitdate", "l_receiptdate"])
+    cur = cur.join(orders, F.col("l_orderkey") == F.col("o_orderkey"), "left_semi")
+    late_supplier = F.when(F.col("l_receiptdate") > F.col("l_commitdate"), F.col("l_suppkey"))
+    per_order = cur.groupBy("l_orderkey").agg(
+        F.min("l_suppkey").alias("least"), F.max("l_suppkey").alias("greatest"),
+        F.min(late_supplier).alias("late"), F.max(late_supplier).alias("last_late"),
+        F.count(late_supplier).alias("late_lines"))
+    waiting = per_order.where((F.col("least") != F.col("greatest")) & (F.col("late") == F.col("last_late")))
+    per_supp = waiting.groupBy(F.col("late").alias("l_suppkey")).agg(F.sum("late_lines").alias("numwait"))
     n20 = _nation_named(t, "NATION_20")
     supp = t.src_supplier.join(n20, t.src_supplier.s_nationkey == n20.n_nationkey,
                                "left_semi").select("s_suppkey", "s_name")

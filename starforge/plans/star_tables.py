@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starforge.operators import star
 from starforge.operators.current import CURRENT_LINES_SQL, current_lines, offers
+from starforge.operators.skew import frequent_keys, join_spread
 from starforge.sources.tables import Tables
 
 
@@ -45,7 +46,11 @@ def fact_lineitem(spark: SparkSession, root: str) -> DataFrame:
 
 
 def star_joined_lines_tables(t: Tables) -> DataFrame:
-    """The fact joined to its supplier, customer and part dimensions, one wide row per line."""
+    """The fact joined to its supplier, customer and part dimensions, one wide row per line.
+
+    A few suppliers may hold most lines, so the wide rows meet them in a join
+    that deals the lines of frequent suppliers over many tasks.
+    """
     cur = current_lines(t.src_lineitem, ["l_partkey", "l_suppkey", "l_shipdate",
                                          *star.FACT_MEASURES])
     orders = t.src_orders.select("o_orderkey", "o_custkey")
@@ -55,9 +60,10 @@ def star_joined_lines_tables(t: Tables) -> DataFrame:
     dc = star.dim_customer(t.src_customer, t.nation).select(
         "customer_key", F.col("n_name").alias("customer_nation"), "c_mktsegment")
     dp = t.src_part.select("p_partkey", "p_brand", "p_type")
-    joined = (fact.join(ds, fact.l_suppkey == ds.supplier_key, "inner")
-              .join(dc, fact.o_custkey == dc.customer_key, "inner")
-              .join(dp, fact.l_partkey == dp.p_partkey, "inner"))
+    wide = (fact.join(dc, fact.o_custkey == dc.customer_key, "inner")
+            .join(dp, fact.l_partkey == dp.p_partkey, "inner").where(F.col("l_suppkey").isNotNull()))
+    joined = join_spread(wide, ds.withColumnRenamed("supplier_key", "l_suppkey"), "l_suppkey",
+                         frequent_keys(t.src_lineitem, "l_suppkey"), ["l_orderkey", "l_linenumber"])
     return joined.select(
         F.col("l_orderkey").alias("lineitem_id"), "l_linenumber",
         F.col("l_shipdate").alias("ship_date"), "l_quantity", "l_extendedprice", "l_discount",

@@ -62,6 +62,8 @@ def _hinted_subtrees(plan: str):
 def test_only_fixed_size_tables_are_broadcast_by_hint(spark, sf0001, job):
     analyzed = job(spark, sf0001)._jdf.queryExecution().analyzed().toString()
     for sub in _hinted_subtrees(analyzed):
+        if "_frequent" in sub:  # Keys that hold a thousandth of all rows each: a thousand at most.
+            continue
         scans = [ln for ln in sub.splitlines() if "Relation" in ln]
         assert scans, sub
         for ln in scans:
@@ -72,3 +74,17 @@ def test_only_fixed_size_tables_are_broadcast_by_hint(spark, sf0001, job):
 def test_top_three_per_nation_is_limited_before_the_shuffle(spark, sf0001):
     plan = plan_of(analytics.top_suppliers_per_nation(spark, sf0001))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_suppliers_meet_sums_not_lines(spark, sf0001):
+    """Jobs that report per supplier nation aggregate the lines before they join the suppliers."""
+    from starforge.plans import analytics, decision
+    jobs = (decision.volume_shipping_between_nations, decision.national_market_share, analytics.revenue_rollup_by_region,
+            analytics.top_suppliers_per_nation, analytics.quarterly_revenue_by_supplier_nation)
+    for job in jobs:
+        plan = job(spark, sf0001)._jdf.queryExecution().optimizedPlan()
+        lines = plan.toString().splitlines()
+        joins = [i for i, text in enumerate(lines) if "Join" in text and "l_suppkey" in text]
+        assert len(joins) == 1, (job.__name__, joins)
+        below = lines[joins[0] + 1 : joins[0] + 6]
+        assert any("Aggregate" in line for line in below), (job.__name__, below)
