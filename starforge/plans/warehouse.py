@@ -20,6 +20,7 @@ from starforge.operators.audit import audit_foreign_key, audit_primary_key, reco
 from starforge.operators.current import CURRENT_LINES_SQL, current_lines
 from starforge.plans.pricing import supplier_pricing
 from starforge.schemas import EXTRACTS, FACT_LINEITEM, SOURCE_KEYS, STAR_KEYS, STAR_SCHEMAS
+from starforge.sinks.layouts import file_spans, store_along_curve, store_in_buckets
 from starforge.sinks.writers import replace_parquet, write_csv_report, write_json_lines
 from starforge.sources.files import avro_format, scan_avro
 from starforge.sources.tables import Tables
@@ -225,6 +226,28 @@ GROUP BY 1
 """
 
 
+# ---------------------------------------------------------------- publish by order, date and supplier
+def fact_from_buckets(spark: SparkSession, root: str) -> DataFrame:
+    """Store lines and orders in buckets of the order key and build the fact from them without a shuffle.
+
+    A warehouse stores both once a load; every later build of the fact joins them where they lie.
+    """
+    t, out = Tables(spark, root), work_dir(spark, "buckets")
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    suffix = out.rsplit("-", 1)[1]
+    lines = store_in_buckets(t.src_lineitem, f"lines_{suffix}", f"{out}/lines", "l_orderkey", buckets)
+    orders = store_in_buckets(t.src_orders.select("o_orderkey", "o_custkey"), f"orders_{suffix}", f"{out}/orders",
+                              "o_orderkey", buckets)
+    return star.fact_lineitem(lines, orders)
+
+
+def publish_fact_by_date_and_supplier(spark: SparkSession, root: str, files: int = 64) -> DataFrame:
+    """Publish the line fact so that filters on ship date or supplier read few files; report what each file spans."""
+    t, out = Tables(spark, root), work_dir(spark, "fact_by_date_and_supplier")
+    store_along_curve(star.fact_lineitem(t.src_lineitem, t.src_orders), out, ["ship_date", "supplier_key"], files)
+    return file_spans(spark.read.schema(FACT_LINEITEM).parquet(out), ["ship_date", "supplier_key"])
+
+
 # ---------------------------------------------------------------- CSV report
 REPORT_SCHEMA = T.StructType([
     T.StructField("n_name", T.StringType()), T.StructField("s_name", T.StringType()),
