@@ -9,7 +9,7 @@ are moved once and none meets more than it must.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -20,10 +20,10 @@ def frequent_keys(rows: DataFrame, key: str, parts: int = 1000) -> DataFrame:
     Returns ``key`` and ``groups``, fewer than ``parts`` rows. Pass a column-pruned
     scan: the counts need nothing but the key.
     """
-    counts = rows.groupBy(F.col(key).alias("key")).agg(F.count(F.lit(1)).alias("times"))
-    total = rows.agg(F.count(F.lit(1)).alias("total"))
-    often = counts.crossJoin(F.broadcast(total)).filter(F.col("times") * parts > F.col("total"))
-    found = often.select("key", F.ceil(F.col("times") * parts / F.col("total")).cast("long").alias("groups")).collect()
+    seen = Observation()
+    counts = rows.observe(seen, F.count(F.lit(1)).alias("rows")).groupBy(F.col(key).alias("key")).agg(F.count(F.lit(1)).alias("times"))
+    top = counts.orderBy(F.col("times").desc()).limit(parts).collect()
+    found = [(r.key, -(-r.times * parts // seen.get["rows"])) for r in top if r.times * parts > seen.get["rows"]]
     schema = StructType([StructField("key", rows.schema[key].dataType), StructField("groups", LongType())])
     return rows.sparkSession.createDataFrame(found, schema)
 

@@ -2,9 +2,9 @@
 
 import pytest
 
-from starforge.plans import analytics, audits, decision, landing, pricing, star_tables
+from starforge.plans import analytics, audits, decision, fulfilment, landing, pricing, star_tables
 
-MODULES = [pricing, star_tables, decision, audits, analytics, landing]
+MODULES = [pricing, star_tables, decision, audits, analytics, landing, fulfilment]
 READ_ONLY = [
     getattr(m, name[: -len("_SQL")].lower())
     for m in MODULES for name in dir(m)
