@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.llm.tables import HashTable
-from starforge.llm.words import Block, mix, word_blocks
+from starforge.llm.words import Block, extended, mix, word_blocks
 from starforge.sources.tables import Tables
 from starforge.workspace import checkpoint_root
 
@@ -288,9 +288,10 @@ def score_texts(docs: DataFrame, model: Automaton, counts: DataFrame) -> DataFra
     """
     added = ("n_tokens", "n_known", "base_score", "score")
     sent = docs.sparkSession.sparkContext.broadcast(replace(model, joined=None))
-    source = docs.drop(*added)
-    kept = [c for c in source.columns if c != "text"]
-    fields = ", ".join(f"`{c}` {source.schema[c].dataType.simpleString()}" for c in kept)
+    kept = [c for c in docs.drop(*added).columns if c != "text"]
+    # Other columns travel as one, so none of their names can clash.
+    others = F.struct(*[F.col(f"`{c}`") for c in kept] or [F.lit(0).alias("none")]).alias("others")
+    source = docs.select(others, "text")
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -309,12 +310,11 @@ def score_texts(docs: DataFrame, model: Automaton, counts: DataFrame) -> DataFra
                     pa.ListArray.from_arrays(pa.array(np.searchsorted(at, offsets), pa.int32()), _signed(keys))
                     for at, keys in ((rare, words[rare]), (places, longer))
                 ]
-                own = batch.slice(block.first, len(block))
-                columns = [*[own.column(c) for c in kept], *map(pa.array, sums), *lists]
-                yield pa.RecordBatch.from_arrays(columns, names=[*kept, *added, "rare", "longer"])
+                own = batch.slice(block.first, len(block)).column("others")
+                yield pa.RecordBatch.from_arrays([own, *map(pa.array, sums), *lists], names=["others", *added, "rare", "longer"])
 
-    kinds = "n_tokens long, n_known long, base_score double, score double, rare array<long>, longer array<long>"
-    read = source.mapInArrow(scored, f"{fields}, {kinds}" if kept else kinds)
+    sums = {"n_tokens": "long", "n_known": "long", "base_score": "double", "score": "double"}
+    read = source.mapInArrow(scored, extended(source.select("others").schema, **sums, rare="array<long>", longer="array<long>"))
     read = read.withColumn("row", F.monotonically_increasing_id()).checkpoint()
     times = F.coalesce("times", F.lit(0))
     unknown = float(model.root_share(np.zeros(1))[0]) or 1.0
@@ -337,7 +337,7 @@ def score_texts(docs: DataFrame, model: Automaton, counts: DataFrame) -> DataFra
     more = [F.sum(c).alias(name) for c, name in (("known", "more_known"), ("base", "more_base"), ("log", "more_score"))]
     rest = words.unionAll(longer).groupBy("of").agg(*more)
     return read.join(rest, F.col("row") == F.col("of"), "left").select(
-        *[F.col(f"`{c}`") for c in kept],
+        *[F.col("others").getField(c).alias(c) for c in kept],
         "n_tokens",
         *[
             (F.col(c) + F.coalesce(more, F.lit(0))).alias(c)

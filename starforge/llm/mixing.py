@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from starforge.sources.tables import Tables
 from starforge.workspace import checkpoint_root
 
-#: Words of the block that is apportioned. Small, so that small sources come near their targets.
-BLOCK_WORDS = 16
+#: Words of the block that is apportioned. Small, so that small sources come near their targets;
+#: a small corpus has at least so many blocks, if it has the words.
+BLOCK_WORDS, LEAST_BLOCKS = 16, 1000
 #: Words of a shard. A source of any size is dealt out over as many shards as this takes.
 SHARD_WORDS = 1 << 18
 #: A run of anything but space, tab, newline, vertical tab, form feed or carriage return.
@@ -122,6 +123,8 @@ def mix_sources(
     """
     checkpoint_root(docs.sparkSession)
     sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size")).checkpoint()
+    words = sized.agg(F.sum("size")).first()[0] or 0
+    block_words = max(1, min(block_words, words // LEAST_BLOCKS))
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = source_targets(sizes, weights, share, most_repeats).withColumn(
         "blocks", F.round(F.sum("target").over(Window.partitionBy()) / block_words).cast("long")
@@ -172,16 +175,21 @@ def mix_sources(
 def mixed_documents(docs: DataFrame, seed: int = 7, **options) -> DataFrame:
     """The documents of a mixture, whole, each as often as its share of taken words says.
 
-    A part of a time is rounded up or down by a seeded hash of ``doc_id``. A
-    text without words stays once. Rows that repeat a ``doc_id`` are taken alike.
+    A part of a time is rounded up or down by a seeded hash of ``doc_id``, and
+    for a null one of the text and source. A text without words stays once. Rows
+    that repeat a ``doc_id`` are taken alike. Columns may have any names.
     """
+    nameless = F.when(F.col("doc_id").isNull(), F.xxhash64("text", "source"))
+    name = F.struct("doc_id", nameless.alias("nameless"))
     luck = F.pmod(F.xxhash64(F.lit(seed + 2), "doc_id"), F.lit(1 << 20)) / (1 << 20)
     times = F.when(F.col("size") > 0, F.floor(F.col("taken") / F.col("size") + luck)).otherwise(1)
-    shares = mix_sources(docs, seed=seed, **options).groupBy(F.col("doc_id").alias("of")).agg(F.max(times).alias("times"))
+    named = docs.select(name.alias("doc_id"), "source", "text")
+    shares = mix_sources(named, seed=seed, **options).groupBy(F.xxhash64("doc_id").alias("key"), F.col("doc_id").alias("of")).agg(F.max(times).alias("times"))
+    whole = docs.select(F.struct("*").alias("doc"), name.alias("name")).withColumn("hash", F.xxhash64("name"))
     return (
-        docs.join(shares.filter("times > 0"), F.col("doc_id").eqNullSafe(F.col("of")))
-        .withColumn("times", F.explode(F.sequence(F.lit(1), F.col("times").cast("int"))))
-        .select(*docs.columns)
+        whole.join(shares.filter("times > 0"), (F.col("hash") == F.col("key")) & F.col("name").eqNullSafe(F.col("of")))
+        .select("doc", F.explode(F.sequence(F.lit(1), F.col("times").cast("int"))))
+        .select("doc.*")
     )
 
 

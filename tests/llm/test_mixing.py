@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from starforge.llm.mixing import apportion, mix_sources
+from starforge.llm.mixing import apportion, mix_sources, mixed_documents
 from starforge.sources.tables import Tables
 
 
@@ -61,6 +61,16 @@ def test_odd_rows(spark):
     assert sum(r.taken for r in mix_sources(repeated).collect()) == pytest.approx(1500, abs=16)
 
 
+def test_mixed_documents_of_any_names_without_ids_and_of_two_words(spark):
+    rows = [(None, f"w{i} " * 20, "x", i, i) for i in range(100)] + [(7, None, "x", 0, 0), (8, "a b", "x", 0, 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, of int, times int")
+    mixed = mixed_documents(docs)
+    assert mixed.columns == docs.columns
+    words = sum(len((r.text or "").split()) for r in mixed.collect())
+    assert words == pytest.approx(3000, rel=0.15)
+    assert {r.text for r in mixed_documents(docs.filter("doc_id = 8")).collect()} == {"a b"}
+
+
 @pytest.mark.parametrize("votes, seats", [([53, 24, 23], 7), ([1, 1, 1], 2), ([1000, 1, 1], 50), ([0, 5], 3), ([7, 7], 0), (list(range(1, 40)), 333)])
 def test_quotas_are_the_highest_quotients(spark, votes, seats):
     rows = spark.createDataFrame([(i, float(v), seats) for i, v in enumerate(votes)], "name int, votes double, seats long")
