@@ -17,28 +17,31 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NullType
 
-from starforge.llm.tables import HashTable
+from starforge.llm.tables import HashTable, StepTables
 from starforge.llm.words import Block, extended, mix, word_blocks
 from starforge.sources.tables import Tables
-from starforge.workspace import checkpoint_root
 
 #: Words from this share of all on are sent to the tasks: 2**20 words at most.
 COMMON_SHARE = 2.0**-20
-#: N-grams from this share of all words on are sent to the tasks: 2**17 of each order at most.
-ARC_SHARE = 2.0**-17
+#: N-grams from this share of all words on are sent to the tasks: 2**19 of each order at most.
+ARC_SHARE = 2.0**-19
 #: How often an n-gram occurs at least to become an arc.
 LEAST_TIMES = 2
 #: Longest context in words.
 CONTEXT = 2
 #: Words that a task counts together.
 CHUNK_WORDS = 1 << 21
+#: Portions of the texts that are joined with the model one after another.
+PORTIONS = 3
 #: Bits of a filter, as a power of two.
 FILTER_BITS = 27
 #: What each arc's count gives to words without an arc.
@@ -130,6 +133,9 @@ def count_grams(docs: DataFrame, length: int, shorter: DataFrame) -> DataFrame:
         def flush() -> pa.RecordBatch:
             context, rest = (np.concatenate(parts) for parts in zip(*held, strict=True))
             _, first, times = np.unique(after(context, rest), return_index=True, return_counts=True)
+            # Neighbours with one context compress to about half.
+            order = np.argsort(context[first])
+            first, times = first[order], times[order]
             columns = [_signed(context[first]), _signed(rest[first]), pa.array(times)]
             return pa.RecordBatch.from_arrays(columns, names=["context", "shorter", "times"])
 
@@ -237,8 +243,8 @@ def train(docs: DataFrame) -> tuple[Automaton, DataFrame]:
     What a state's arcs leave goes to its failure arc, so that the
     probabilities of all words sum to 1.
     """
-    checkpoint_root(docs.sparkSession)
-    counts = count_words(docs).checkpoint()
+    steps = StepTables(docs.sparkSession, "backoff")
+    counts = steps.write("seen", count_words(docs))
     total, distinct, once, twice = counts.agg(
         F.coalesce(F.sum("times"), F.lit(0)), F.count("*"), F.count_if(F.col("times") == 1), F.count_if(F.col("times") == 2)
     ).first()
@@ -248,27 +254,32 @@ def train(docs: DataFrame) -> tuple[Automaton, DataFrame]:
     )
     orders, failures = [], []
     for length in range(1, CONTEXT + 1):
+        counted = steps.write(f"counted-{length}", count_grams(docs, length, lower))
         # The shorter arc of each n-gram is there, as it occurs no less often.
-        grams = count_grams(docs, length, lower).join(lower.select(F.col("key").alias("shorter"), F.col("share").alias("instead")), "shorter")
-        grams = grams.drop("shorter").checkpoint()
+        grams = counted.join(lower.select(F.col("key").alias("shorter"), F.col("share").alias("instead")), "shorter")
+        grams = steps.write(f"grams-{length}", grams.drop("shorter"))
+        steps.delete(f"counted-{length}")
         left = 1 - (F.col("followed") - DISCOUNT * F.col("arcs")) / F.col("seen")
         states = (
             grams.groupBy("context")
             .agg(F.sum("times").alias("followed"), F.count("*").alias("arcs"), F.sum("instead").alias("covered"))
             .join(lower.select(F.col("key").alias("context"), F.col("times").alias("seen")), "context")
             .select("context", "seen", F.log10(left / F.greatest(1 - F.col("covered"), F.lit(1e-9))).alias("failure"))
-            .checkpoint()
         )
+        states = steps.write(f"states-{length}", states)
         share = (F.col("times") - DISCOUNT) / F.col("seen")
         arc = F.log10(share) - F.log10("instead") - F.col("failure")
-        lower = grams.join(states, "context").select("key", "times", share.alias("share"), arc.alias("arc")).checkpoint()
+        lower = grams.join(states, "context").select("key", "times", share.alias("share"), arc.alias("arc"))
+        lower = steps.write(f"arcs-{length}", lower)
+        steps.delete(f"grams-{length}")
         orders.append(lower.drop("share"))
         failures.append(states.select(F.col("context").alias("key"), "failure"))
-    counts = counts.join(failures[0].withColumnRenamed("key", "word"), "word", "left").checkpoint()
+    counts = steps.write("words", counts.join(failures[0].withColumnRenamed("key", "word"), "word", "left"))
     grams = orders[-1].withColumn("failure", F.lit(None).cast("double"))
     for arcs, failure in zip(orders[:-1], failures[1:], strict=True):
         grams = grams.unionAll(arcs.join(failure, "key", "left"))
-    grams = grams.checkpoint()
+    grams = steps.write("longer", grams)
+    steps.delete("seen", *[f"{kind}-{length}" for kind in ("arcs", "states") for length in range(1, CONTEXT + 1)])
     often = F.col("times") >= ARC_SHARE * total
     common, sent = counts.filter(F.col("times") >= COMMON_SHARE * total).toArrow(), grams.filter(often).toArrow()
     joined = grams.filter(~often).select("key", (F.col("arc") + F.coalesce("failure", F.lit(0.0))).alias("log"))
@@ -288,9 +299,10 @@ def score_texts(docs: DataFrame, model: Automaton, counts: DataFrame) -> DataFra
     """
     added = ("n_tokens", "n_known", "base_score", "score")
     sent = docs.sparkSession.sparkContext.broadcast(replace(model, joined=None))
-    kept = [c for c in docs.drop(*added).columns if c != "text"]
-    # Other columns travel as one, so none of their names can clash.
-    others = F.struct(*[F.col(f"`{c}`") for c in kept] or [F.lit(0).alias("none")]).alias("others")
+    kept = [f for f in docs.drop(*added).schema if f.name != "text"]
+    # Other columns travel as one, so none of their names can clash. Those that hold only nulls need not travel.
+    held = {f"c{i}": f.name for i, f in enumerate(kept) if not isinstance(f.dataType, NullType)}
+    others = F.struct(*[F.col(f"`{c}`").alias(name) for name, c in held.items()] or [F.lit(0).alias("none")]).alias("others")
     source = docs.select(others, "text")
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -314,8 +326,32 @@ def score_texts(docs: DataFrame, model: Automaton, counts: DataFrame) -> DataFra
                 yield pa.RecordBatch.from_arrays([own, *map(pa.array, sums), *lists], names=["others", *added, "rare", "longer"])
 
     sums = {"n_tokens": "long", "n_known": "long", "base_score": "double", "score": "double"}
-    read = source.mapInArrow(scored, extended(source.select("others").schema, **sums, rare="array<long>", longer="array<long>"))
-    read = read.withColumn("row", F.monotonically_increasing_id()).checkpoint()
+    schema = extended(source.select("others").schema, **sums, rare="array<long>", longer="array<long>")
+    steps = StepTables(docs.sparkSession, "backoff-scores")
+    done = []
+    # One portion of the texts after another meets the model, so that their n-grams need less disk at a time.
+    for portion in range(PORTIONS):
+        texts = source.filter(F.pmod(F.xxhash64("text"), F.lit(PORTIONS)) == portion)
+        read = steps.write(f"read-{portion}", texts.mapInArrow(scored, schema).withColumn("row", F.monotonically_increasing_id()))
+        rest = _looked_up(read, model, counts)
+        whole = read.join(rest, F.col("row") == F.col("of"), "left").select(
+            "others",
+            "n_tokens",
+            *[
+                (F.col(c) + F.coalesce(more, F.lit(0))).alias(c)
+                for c, more in (("n_known", "more_known"), ("base_score", "more_base"), ("score", "more_score"))
+            ],
+        )
+        done.append(steps.write(f"scores-{portion}", whole))
+        steps.delete(f"read-{portion}")
+    names = {c: name for name, c in held.items()}
+    return reduce(DataFrame.unionAll, done).select(
+        *[(F.col("others").getField(names[f.name]) if f.name in names else F.lit(None)).alias(f.name) for f in kept], *added
+    )
+
+
+def _looked_up(read: DataFrame, model: Automaton, counts: DataFrame) -> DataFrame:
+    """What the words and n-grams that were not sent to the tasks add to each row, as ``of``."""
     times = F.coalesce("times", F.lit(0))
     unknown = float(model.root_share(np.zeros(1))[0]) or 1.0
     share = F.when(times > 0, (times - model.discount) / max(model.total, 1)).otherwise(unknown)
@@ -335,15 +371,7 @@ def score_texts(docs: DataFrame, model: Automaton, counts: DataFrame) -> DataFra
         .select(F.col("row").alias("of"), F.lit(0).cast("long").alias("known"), F.lit(0.0).alias("base"), "log")
     )
     more = [F.sum(c).alias(name) for c, name in (("known", "more_known"), ("base", "more_base"), ("log", "more_score"))]
-    rest = words.unionAll(longer).groupBy("of").agg(*more)
-    return read.join(rest, F.col("row") == F.col("of"), "left").select(
-        *[F.col("others").getField(c).alias(c) for c in kept],
-        "n_tokens",
-        *[
-            (F.col(c) + F.coalesce(more, F.lit(0))).alias(c)
-            for c, more in (("n_known", "more_known"), ("base_score", "more_base"), ("score", "more_score"))
-        ],
-    )
+    return words.unionAll(longer).groupBy("of").agg(*more)
 
 
 def held_out(doc_id: Column) -> Column:

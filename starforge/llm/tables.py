@@ -1,8 +1,50 @@
-"""Look up many 64-bit hashes at once in a table that is sent to the tasks."""
+"""Tables of 64-bit hashes that are sent to the tasks, and tables that a job writes between its steps."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 import numpy as np
+from pyspark.sql import DataFrame, SparkSession
+
+from starforge.workspace import work_dir
+
+_FREE = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def freed_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark delete the shuffle files of each query that starts and ends within.
+
+    Otherwise they stay until the driver collects its garbage. No result changes;
+    a query that runs again reads its input again.
+    """
+    before = spark.conf.get(_FREE)
+    spark.conf.set(_FREE, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_FREE, before)
+
+
+class StepTables:
+    """Compressed tables between the steps of a job, in a new folder below the shared checkpoint folder."""
+
+    def __init__(self, spark: SparkSession, job: str):
+        self.spark, self.folder = spark, work_dir(spark, job)
+
+    def write(self, name: str, table: DataFrame) -> DataFrame:
+        """Write a table and read it back, which cuts its lineage; what it shuffled is deleted."""
+        with freed_shuffles(self.spark):
+            table.write.option("compression", "zstd").parquet(f"{self.folder}/{name}")
+        return self.spark.read.schema(table.schema).parquet(f"{self.folder}/{name}")
+
+    def delete(self, *names: str) -> None:
+        """Delete tables that this object wrote and no later step reads."""
+        for name in names:
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{name}")
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 class HashTable:
