@@ -15,6 +15,7 @@ leader; then only pairs that are in different classes still are compared.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starforge.llm.components import components
-from starforge.llm.tables import HashTable
+from starforge.llm.tables import HashTable, freed_shuffles
 from starforge.llm.words import Block, mix, sequences, word_blocks
 from starforge.sources.tables import Tables
 from starforge.workspace import checkpoint_root
@@ -36,6 +37,10 @@ FREQUENT_SHARE = 2.0**-20
 CHUNK_WORDS, CHUNK_TIMES = 1 << 21, 4
 #: Up to so many rows, a table is sent to the texts instead of moving them.
 SENT_ROWS = 400_000
+#: Portions in which texts are moved to be compared, at least and at most.
+PORTIONS, MOST_PORTIONS = 4, 16
+#: Portions in which elements are gathered. Each reads the texts again, and all but shared elements are freed after it.
+LIST_PORTIONS = 2
 #: Sets that are compared with one leader in the same task.
 SLOT_SETS = 256
 #: Whole numbers of 64 bits in the digest of a set.
@@ -204,13 +209,6 @@ def compare(docs: DataFrame, pairs: DataFrame, texts: DataFrame) -> DataFrame:
     members = members.select("leader", "slot", "node")
     leaders = members.select("leader", "slot", F.col("leader").alias("node")).distinct()
     seats = members.unionAll(leaders).join(texts, "node").select("leader", "slot", "node", "key").checkpoint()
-    seats = F.broadcast(seats) if seats.count() <= SENT_ROWS else seats
-    placed = (
-        docs.join(seats, "key")
-        .select("leader", "slot", "node", "text")
-        .repartition("leader", "slot")
-        .sortWithinPartitions("leader", "slot", F.col("node") != F.col("leader"))
-    )
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         leader, held = None, None
@@ -231,7 +229,21 @@ def compare(docs: DataFrame, pairs: DataFrame, texts: DataFrame) -> DataFrame:
             if found:
                 yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*found, strict=True))), names=["leader", "node"])
 
-    return placed.mapInArrow(compared, "leader long, node long")
+    # Texts are moved in portions, each freed before the next, and only those that a pair names. Beyond so many
+    # portions it costs less to sort all texts by key once.
+    portions = max(PORTIONS, -(-seats.count() // (SENT_ROWS // 2)))
+    portion = F.pmod(F.xxhash64("leader", "slot"), F.lit(portions))
+    parts = [F.broadcast(seats.filter(portion == i)) for i in range(portions)] if portions <= MOST_PORTIONS else [seats]
+    links = []
+    for part in parts:
+        placed = (
+            docs.join(part, "key")
+            .select("leader", "slot", "node", "text")
+            .repartition("leader", "slot")
+            .sortWithinPartitions("leader", "slot", F.col("node") != F.col("leader"))
+        )
+        links.append(placed.mapInArrow(compared, "leader long, node long").checkpoint())
+    return reduce(DataFrame.unionAll, links)
 
 
 def link_documents(docs: DataFrame) -> DataFrame:
@@ -247,6 +259,13 @@ def link_documents(docs: DataFrame) -> DataFrame:
     ``doc_id`` names no class unless it is alone there. Other columns are not read.
     """
     checkpoint_root(docs.sparkSession)
+    # Every step ends in a checkpoint, so nothing reads its shuffles again.
+    with freed_shuffles(docs.sparkSession):
+        return _linked(docs)
+
+
+def _linked(docs: DataFrame) -> DataFrame:
+    """The steps of :func:`link_documents`."""
     docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("key"))
     frequent = frequent_items(docs)
     rows = with_sets(docs, frequent, prefixes=False).checkpoint()
@@ -256,14 +275,21 @@ def link_documents(docs: DataFrame) -> DataFrame:
 
     # Elements that the same groups hold are one list: its pairs meet once, at the first place of each group.
     by_element, hashed = Window.partitionBy("element"), F.xxhash64("group")
+    lists = []
+    for portion in range(LIST_PORTIONS):
+        shared = (
+            with_sets(docs, frequent, prefixes=True)
+            .filter(F.pmod(F.xxhash64("element"), F.lit(LIST_PORTIONS)) == portion)
+            .withColumn("least", F.min("group").over(by_element))
+            .withColumn("most", F.max("group").over(by_element))
+            .filter("least != most")
+            .withColumn("high", F.sum(F.shiftright(hashed, 32)).over(by_element))
+            .withColumn("low", F.sum(hashed.bitwiseAND(F.lit(0xFFFFFFFF))).over(by_element))
+            .withColumn("element", F.xxhash64("least", "most", "high", "low"))
+        )
+        lists.append(shared.groupBy("element", "group", "size").agg(F.min("place").alias("place")).checkpoint())
     lists = (
-        with_sets(docs, frequent, prefixes=True)
-        .withColumn("least", F.min("group").over(by_element))
-        .withColumn("most", F.max("group").over(by_element))
-        .filter("least != most")
-        .withColumn("high", F.sum(F.shiftright(hashed, 32)).over(by_element))
-        .withColumn("low", F.sum(hashed.bitwiseAND(F.lit(0xFFFFFFFF))).over(by_element))
-        .withColumn("element", F.xxhash64("least", "most", "high", "low"))
+        reduce(DataFrame.unionAll, lists)
         .groupBy("element", "group", "size")
         .agg(F.min("place").alias("place"))
         .withColumn("leader", F.min(F.struct("place", "size", "group")).over(by_element))
@@ -290,7 +316,7 @@ def link_documents(docs: DataFrame) -> DataFrame:
         .select(F.col("other_node").alias("leader"), "node")
         .distinct()
     )
-    links = compare(docs, near.checkpoint(), texts).checkpoint()
+    links = compare(docs, near.checkpoint(), texts)
     classes = components(links)
 
     # What the leaders left apart: every pair of two classes that can be similar still.
