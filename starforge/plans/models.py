@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from starforge.functions.measures import REVENUE, discounted_price
 from starforge.operators.current import current_lines
 from starforge.sources.tables import Tables
+from starforge.workspace import stored
 
 SEGMENTS = 4
 SEED = 7
@@ -132,5 +133,6 @@ def score_late_delivery(model, examples: DataFrame) -> DataFrame:
 
 def late_delivery_classifier(spark: SparkSession, root: str) -> DataFrame:
     """Train on four fifths of the orders and score the held-out lines."""
-    examples = late_delivery_examples(Tables(spark, root))
+    # Every stage of the model reads the examples again.
+    examples = stored(late_delivery_examples(Tables(spark, root)), "late_delivery")
     return score_late_delivery(train_late_delivery(examples), examples)
