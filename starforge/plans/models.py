@@ -70,7 +70,8 @@ def spend_segments(features: DataFrame, k: int = SEGMENTS, seed: int = SEED) ->
 
 def customer_spend_segments(spark: SparkSession, root: str) -> DataFrame:
     """Cluster customers into spending segments from orders, revenue and balance."""
-    seg = spend_segments(customer_spend_features(Tables(spark, root)))
+    # Every step of the clustering reads the features again.
+    seg = spend_segments(stored(customer_spend_features(Tables(spark, root)), "segments"))
     return seg.drop("scaled")
 
 

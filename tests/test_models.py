@@ -36,3 +36,20 @@ def test_classifier_beats_majority_on_held_out_orders(spark, sf001):
     assert auc > 0.9
     train_keys = {r.l_orderkey for r in examples.where("NOT held_out").select("l_orderkey").collect()}
     assert not train_keys & {r.l_orderkey for r in scored}
+
+
+def test_models_work_out_their_input_once(spark, sf0001, monkeypatch):
+    read = []
+    for name in ("customer_spend_features", "late_delivery_examples"):
+        make = getattr(models, name)
+        monkeypatch.setattr(models, name, lambda t, make=make: read.append(make(t)) or read[-1])
+    seen = []
+    for name in ("spend_segments", "train_late_delivery"):
+        use = getattr(models, name)
+        monkeypatch.setattr(models, name, lambda rows, use=use: seen.append(rows) or use(rows))
+    models.customer_spend_segments(spark, sf0001)
+    models.late_delivery_classifier(spark, sf0001)
+    for rows, source in zip(seen, read, strict=True):
+        # What the model reads is stored, not joined anew from the order lines.
+        assert rows.dtypes == source.dtypes and rows.count() == source.count()
+        assert not any("src_lineitem" in file for file in rows.inputFiles())
