@@ -8,7 +8,7 @@ parameters (a few centers, one coefficient vector) reach the Spark driver.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from starforge.functions.measures import REVENUE, discounted_price
 from starforge.operators.current import current_lines
 from starforge.sources.tables import Tables
-from starforge.workspace import stored
+from starforge.workspace import stored, work_dir
 
 SEGMENTS = 4
 SEED = 7
@@ -109,8 +109,13 @@ def late_delivery_examples(t: Tables) -> DataFrame:
         (F.pmod(F.xxhash64("l_orderkey"), F.lit(5)) == 0).alias("held_out"))
 
 
-def train_late_delivery(examples: DataFrame):
-    """Fit the late-delivery pipeline on the training rows."""
+def train_late_delivery(examples: DataFrame) -> PipelineModel:
+    """Fit the late-delivery pipeline on the training rows; the model is kept below the shared checkpoint root.
+
+    A freshly fitted model holds its training summary, and with it the session,
+    which can't be sent to tasks once any query of the session was observed. The
+    saved model has no summary.
+    """
     stages = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep")
               for c in CATEGORICAL]
     stages.append(OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORICAL],
@@ -121,7 +126,9 @@ def train_late_delivery(examples: DataFrame):
     stages.append(StandardScaler(inputCol="_raw", outputCol="_features"))
     stages.append(LogisticRegression(featuresCol="_features", labelCol="late", maxIter=100,
                                      regParam=0.001))
-    return Pipeline(stages=stages).fit(examples.where(~F.col("held_out")))
+    path = f"{work_dir(examples.sparkSession, 'late_delivery')}/model"
+    Pipeline(stages=stages).fit(examples.where(~F.col("held_out"))).save(path)
+    return PipelineModel.load(path)
 
 
 def score_late_delivery(model, examples: DataFrame) -> DataFrame:

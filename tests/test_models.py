@@ -1,4 +1,6 @@
 import numpy as np
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from starforge.plans import models
 from starforge.sources.tables import Tables
@@ -38,6 +40,14 @@ def test_classifier_beats_majority_on_held_out_orders(spark, sf001):
     assert not train_keys & {r.l_orderkey for r in scored}
 
 
+def test_classifier_scores_in_a_session_that_observed_a_query(spark, sf0001):
+    rows = Observation()
+    spark.range(3).observe(rows, F.count(F.lit(1)).alias("n")).collect()
+    assert rows.get == {"n": 3}
+    scored = models.late_delivery_classifier(spark, sf0001).collect()
+    assert scored and all(0 <= r.probability <= 1 for r in scored)
+
+
 def test_models_work_out_their_input_once(spark, sf0001, monkeypatch):
     read = []
     for name in ("customer_spend_features", "late_delivery_examples"):
