@@ -37,9 +37,10 @@ def scan_delimited_with_rejects(spark: SparkSession, paths: list[str] | str,
     are skipped.
     """
     count = len(schema.fields) + trailing_delimiter
-    parts = F.split("line", re.escape(sep), -1)
+    # Exploded, each line is cut once; as a plain column it would be cut anew for every field and every check.
+    parts = F.explode(F.array(F.split("line", re.escape(sep), -1)))
     raw = (spark.read.text(paths).select(F.col("value").alias("line"), F.input_file_name().alias("file_name"))
-           .where(F.col("line") != "").withColumn("parts", parts))
+           .where(F.col("line") != "").select("*", parts.alias("parts")))
     fields = {f.name: F.nullif(F.get("parts", F.lit(i)), F.lit("")) for i, f in enumerate(schema.fields)}
     ok = F.size("parts") == count
     if trailing_delimiter:

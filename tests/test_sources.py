@@ -88,6 +88,13 @@ def test_delimited_values_are_not_rounded_and_columns_do_not_matter(spark, tmp_p
     assert rejects.count() == 4
 
 
+def test_delimited_lines_are_cut_once(spark, tmp_path):
+    (tmp_path / "part").write_text("1|a|1.5|\n")
+    for rows in delimited.scan_delimited_with_rejects(spark, str(tmp_path), SCHEMA):
+        plan = rows._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("split(") == 1
+
+
 def test_files_that_open_with_much_white_space_are_read(spark, tmp_path):
     (tmp_path / "lines").write_text("\n" * 5000 + '{"k": 1, "name": "a", "amount": 2}\n')
     (tmp_path / "array").write_text(" " * 9000 + '[{"k": 2, "name": "b", "amount": 2}]')
