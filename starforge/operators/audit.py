@@ -31,17 +31,14 @@ def audit_primary_key(df: DataFrame, keys: Sequence[str], table_name: str) -> Da
 
     Columns: ``table_name``, ``key_text`` (parts as text joined by '|',
     null as ''), ``rows`` carrying the key, ``distinct_rows`` among them
-    and ``has_null``. The key columns alone tell which keys repeat; only the
-    rows of those are then read whole, counted once per distinct row (a hash
-    aggregate with map-side combine) and then per key. A sound table has few
-    such keys, which Spark sends to the scan instead of moving its rows.
+    and ``has_null``. Rows are told apart by a SHA-256 digest of all their
+    columns, so only keys and digests are moved, never whole rows. Copies of
+    a row count together in a hash aggregate with map-side combine.
     """
     has_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
-    suspects = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).where((F.col("_rows") > 1) | has_null)
-    suspects = suspects.select(*[F.col(k).alias(f"_suspect{i}") for i, k in enumerate(keys)])
-    same_key = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_suspect{i}")) for i, k in enumerate(keys)])
-    whole = df.join(suspects, same_key, "left_semi").groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    per_key = whole.groupBy(*keys).agg(
+    row = F.to_json(F.struct(*df.columns), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})
+    copies = df.select(*keys, F.unhex(F.sha2(row, 256)).alias("_row")).groupBy(*keys, "_row").agg(F.count(F.lit(1)).alias("_copies"))
+    per_key = copies.groupBy(*keys).agg(
         F.sum("_copies").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
     return per_key.where((F.col("rows") > 1) | has_null).select(
         F.lit(table_name).alias("table_name"), key_text(*keys).alias("key_text"),

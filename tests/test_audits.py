@@ -33,6 +33,16 @@ def test_primary_key_audit_finds_injected_faults(spark):
     assert (found["2|"].rows, found["2|"].has_null) == (1, True)
 
 
+def test_primary_key_audit_moves_no_whole_rows_and_tells_all_apart(spark):
+    df = spark.sql("""SELECT * FROM VALUES
+        (1, 'a', TIMESTAMP '2024-01-01 00:00:00.000001'), (1, 'a', TIMESTAMP '2024-01-01 00:00:00.000002'),
+        (2, NULL, NULL), (2, 'null', NULL), (2, '', NULL), (2, '', NULL), (3, 'a', NULL) AS t(k, wide, at)""")
+    found = audit.audit_primary_key(df, ["k"], "t")
+    assert {(r.key_text, r.rows, r.distinct_rows) for r in found.collect()} == {("1", 2, 2), ("2", 4, 3)}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and not any("wide" in line for line in plan.splitlines() if "Aggregate" in line)
+
+
 def test_foreign_key_audit_ignores_nulls_and_counts_repeats(spark):
     child = spark.createDataFrame([(1,), (9,), (9,), (None,)], "fk long")
     parent = spark.createDataFrame([(1,), (2,)], "pk long")
