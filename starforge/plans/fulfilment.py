@@ -22,25 +22,36 @@ def daily_order_backlog(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     lines = current_lines(t.src_lineitem, ["l_shipdate", "l_extendedprice", "l_discount"]).where("l_shipdate IS NOT NULL")
     orders = t.src_orders.where("o_orderdate IS NOT NULL").select("o_orderkey", "o_orderdate")
-    placed = lines.join(orders, lines.l_orderkey == orders.o_orderkey, "inner")
-    spans = placed.groupBy("l_orderkey", "o_orderdate", "l_shipdate").agg(
-        F.count(F.lit(1)).alias("lines"), F.coalesce(F.sum(discounted_price()), F.lit(0)).cast(REVENUE).alias("value"))
-    last = F.max("l_shipdate").over(Window.partitionBy("l_orderkey")) == F.col("l_shipdate")
-    spans = spans.withColumn("orders", last.cast("int"))
-
-    def change(day: str, sign: int) -> F.Column:
-        return F.struct(F.col(day).alias("day"), F.lit(sign).alias("sign"))
-
-    # An order opens on its date however many ship dates it has, so only its last span counts it.
-    opens = F.explode(F.when(F.col("o_orderdate") < F.col("l_shipdate"), F.array(change("o_orderdate", 1), change("l_shipdate", -1))))
-    changes = spans.select("orders", "lines", "value", opens.alias("at")).groupBy("at.day").agg(
-        *[F.sum(F.col("at.sign") * F.col(c)).alias(c) for c in ("orders", "lines", "value")])
-    span = spans.agg(F.min("o_orderdate").alias("first"), F.max("l_shipdate").alias("last")).where("first <= last")
-    days = span.select(F.explode(F.sequence("first", "last")).alias("day"))
+    placed = lines.join(orders, lines.l_orderkey == orders.o_orderkey, "inner").select(
+        "l_orderkey", "o_orderdate", "l_shipdate", F.coalesce(discounted_price(), F.lit(0)).cast(REVENUE).alias("value"),
+        F.monotonically_increasing_id().alias("place"))
+    # The join leaves an order's lines side by side, so looking at them together sorts and holds nothing more.
+    order = Window.partitionBy("l_orderkey")
+    placed = placed.select(
+        "o_orderdate", "l_shipdate", "value", (F.max("place").over(order) == F.col("place")).alias("stands_for_order"),
+        F.min("o_orderdate").over(order).alias("opened"), F.max("l_shipdate").over(order).alias("closed"))
+
+    def change(day: str, sign: int, orders: int, lines: int) -> F.Column:
+        return F.struct(F.col(day).alias("day"), F.lit(sign).alias("sign"), F.lit(orders).alias("orders"), F.lit(lines).alias("lines"))
+
+    of_line = F.array(change("o_orderdate", 1, 0, 1), change("l_shipdate", -1, 0, 1))
+    of_order = F.array(change("opened", 1, 1, 0), change("closed", -1, 1, 0))
+    at = F.explode(F.when(F.col("stands_for_order"), F.concat(of_line, of_order)).otherwise(of_line)).alias("at")
+    # What is shipped before it is ordered is never open, but its dates still count for the first and the last day.
+    open_line, open_order = F.col("o_orderdate") < F.col("l_shipdate"), F.col("opened") < F.col("closed")
+    changes = placed.select(open_line.cast("int").alias("line"), open_order.cast("int").alias("order"), "value", at).groupBy("at.day").agg(
+        F.sum(F.col("at.sign") * F.col("at.orders") * F.col("order")).alias("orders"),
+        F.sum(F.col("at.sign") * F.col("at.lines") * F.col("line")).alias("lines"),
+        F.sum(F.when((F.col("at.lines") == 1) & (F.col("line") == 1), F.when(F.col("at.sign") == 1, F.col("value")).otherwise(-F.col("value")))).alias("value"),
+        F.max(F.col("at.sign") == 1).alias("ordered"), F.max(F.col("at.sign") == -1).alias("shipped"))
     # One row a day from here on.
-    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return days.join(changes, "day", "left").select(
-        "day", *[F.coalesce(F.sum(c).over(so_far), F.lit(0)).cast(kind).alias(f"open_{c}") for c, kind in (("orders", "long"), ("lines", "long"), ("value", REVENUE))])
+    days, every = Window.orderBy("day"), Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    so_far = days.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = changes.select(
+        "day", F.coalesce(F.date_sub(F.lead("day").over(days), 1), F.col("day")).alias("until"),
+        F.min(F.when(F.col("ordered"), F.col("day"))).over(every).alias("first"), F.max(F.when(F.col("shipped"), F.col("day"))).over(every).alias("last"),
+        *[F.coalesce(F.sum(c).over(so_far), F.lit(0)).cast(kind).alias(f"open_{c}") for c, kind in (("orders", "long"), ("lines", "long"), ("value", REVENUE))])
+    return totals.withColumn("day", F.explode(F.sequence("day", "until"))).where("day BETWEEN first AND last").drop("until", "first", "last")
 
 
 DAILY_ORDER_BACKLOG_SQL = f"""

@@ -19,3 +19,8 @@ CASES = [
 def test_matches_sql(spark, request, scale, job, sql):
     df = job(spark, request.getfixturevalue(scale))
     assert_same_rows(df, request.getfixturevalue(f"duck_{scale}").execute(sql).fetchall())
+
+
+def test_backlog_works_out_current_lines_once(spark, sf0001):
+    plan = fulfilment.daily_order_backlog(spark, sf0001)._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("FileScan parquet [l_orderkey") == 1
