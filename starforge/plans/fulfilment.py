@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starforge.functions.measures import REVENUE, discounted_price
 from starforge.operators.current import CURRENT_LINES_SQL, OFFERS_SQL, current_lines, offers
 from starforge.sources.tables import Tables
+from starforge.workspace import stored
 
 QUANTITY = "decimal(10,2)"
+#: Pairs of parts that one task counts.
+TASK_PAIRS = 2_000_000
 
 
 def daily_order_backlog(spark: SparkSession, root: str) -> DataFrame:
@@ -116,20 +121,21 @@ FROM queued
 def parts_bought_together(spark: SparkSession, root: str) -> DataFrame:
     """Pairs of parts that two or more orders hold, with how much more often than chance.
 
-    Parts of a single order drop out before pairs are formed, as they can be in none.
+    Most pairs occur once, so they are not combined before they move, and tasks get so many pairs each, however many there are.
     """
-    lines = current_lines(Tables(spark, root).src_lineitem, ["l_partkey"])
-    baskets = lines.where("l_partkey IS NOT NULL").select("l_orderkey", "l_partkey").distinct()
-    every = baskets.agg(F.count_distinct("l_orderkey")).scalar()
-    popular = baskets.groupBy("l_partkey").agg(F.count(F.lit(1)).alias("times")).where("times > 1")
-    held = baskets.join(popular, "l_partkey")
-    one = held.select("l_orderkey", F.col("l_partkey").alias("part_a"), F.col("times").alias("times_a"))
-    other = held.select("l_orderkey", F.col("l_partkey").alias("part_b"), F.col("times").alias("times_b"))
-    pairs = one.join(other, "l_orderkey").where("part_a < part_b").groupBy("part_a", "part_b").agg(
-        F.count(F.lit(1)).alias("orders"), F.first("times_a").alias("times_a"), F.first("times_b").alias("times_b")).where("orders > 1")
-    return pairs.withColumn("baskets", every).select(
-        "part_a", "part_b", "orders", (F.col("orders") / F.col("baskets")).alias("support"),
-        (F.col("orders").cast("double") * F.col("baskets") / (F.col("times_a").cast("double") * F.col("times_b"))).alias("lift"))
+    lines = current_lines(Tables(spark, root).src_lineitem, ["l_partkey"]).where("l_partkey IS NOT NULL")
+    baskets = stored(lines.groupBy("l_orderkey").agg(F.sort_array(F.collect_set("l_partkey")).alias("parts")), "baskets")
+    size = F.size("parts").cast("long")
+    every, formed = baskets.agg(F.count("l_orderkey"), F.coalesce(F.sum(size * (size - 1) / 2), F.lit(0))).first()
+    times = baskets.select(F.explode("parts").alias("part")).groupBy("part").agg(F.count(F.lit(1)).alias("times"))
+    later = F.expr("slice(parts, place + 2, size(parts))")
+    pairs = baskets.where("l_orderkey IS NOT NULL").select("parts", F.posexplode("parts").alias("place", "part_a")).select("part_a", F.explode(later).alias("part_b"))
+    pairs = pairs.repartition(ceil(formed / TASK_PAIRS) or 1, "part_a", "part_b").groupBy("part_a", "part_b").agg(
+        F.count(F.lit(1)).alias("orders")).where("orders > 1")
+    of_a, of_b = (times.select(F.col("part").alias(f"part_{x}"), F.col("times").alias(f"times_{x}")) for x in "ab")
+    return pairs.join(of_a, "part_a").join(of_b, "part_b").select(
+        "part_a", "part_b", "orders", (F.col("orders") / F.lit(every)).alias("support"),
+        (F.col("orders").cast("double") * F.lit(every) / (F.col("times_a").cast("double") * F.col("times_b"))).alias("lift"))
 
 
 PARTS_BOUGHT_TOGETHER_SQL = f"""
