@@ -79,19 +79,25 @@ def compact_undeclared(spark: SparkSession, folder: str, out: str) -> list[tuple
     table's rows and how many of them have a value there, all counted
     during the write.
     """
-    records, rejects = scan_undeclared(spark, folder)
-    names = sorted(r.name for r in records.select(F.explode(F.map_keys("record")).alias("name")).distinct().collect())
-    if not names:
-        raise ValueError(f"no records found in {folder}; {out} left as it was")
-    counts = [F.count(F.col("record")[name]).alias(f"filled_{i}") for i, name in enumerate(names)]
-    seen = Observation("compacted")
-    watched = records.hint("rebalance").observe(seen, F.count(F.lit(1)).alias("rows"), *counts)
     # Field names that differ only in case are different columns.
     setting = "spark.sql.caseSensitive"
     before = spark.conf.get(setting)
     spark.conf.set(setting, "true")
     try:
-        replace_parquet(watched.select(*[F.col("record")[name].alias(name) for name in names]), out)
+        records, typed, rejects = scan_undeclared(spark, folder)
+        found = {r.name for r in records.select(F.explode(F.map_keys("record")).alias("name")).distinct().collect()}
+        if typed is not None and not typed.isEmpty():
+            found |= set(typed.columns)
+        names = sorted(found)
+        if not names:
+            raise ValueError(f"no records found in {folder}; {out} left as it was")
+        rows = records.select(*[F.col("record")[name].alias(name) for name in names])
+        if typed is not None:
+            rows = rows.unionByName(typed, allowMissingColumns=True)
+        quoted = [f"`{name.replace('`', '``')}`" for name in names]
+        counts = [F.count(name).alias(f"filled_{i}") for i, name in enumerate(quoted)]
+        seen = Observation("compacted")
+        replace_parquet(rows.hint("rebalance").observe(seen, F.count(F.lit(1)).alias("rows"), *counts).select(*quoted), out)
     finally:
         spark.conf.set(setting, before)
     replace_parquet(rejects, f"{out}_rejects")

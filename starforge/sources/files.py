@@ -252,20 +252,30 @@ def scan_tolerant(spark: SparkSession, folder: str,
     return rows, rejects.unionByName(json_rejects(texts, good))
 
 
-def scan_undeclared(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Read a landing folder without a declared schema: (records, rejects).
-
-    ``record`` maps every field's exact name to its value as text, so fields
-    of differing types lose nothing. The Avro files of a folder share one
-    schema. Rejects are as in :func:`scan_tolerant`.
+def value_text(name: str, kind: T.DataType) -> Column:
+    """An Avro field's value as the text that the same value has in a JSON record."""
+    value = F.col(f"`{name.replace('`', '``')}`")
+    if isinstance(kind, T.StringType | T.IntegerType | T.LongType | T.BooleanType | T.DateType):
+        return value.cast("string")
+    if isinstance(kind, T.DecimalType):
+        return value.cast("variant").cast("string")
+    return F.parse_json(F.to_json(F.struct(value.alias("value")))).cast("map<string,string>")["value"]
+
+
+def scan_undeclared(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame | None, DataFrame]:
+    """Read a landing folder without a declared schema: (JSON records, Avro records, rejects).
+
+    ``record`` maps every field's exact name of a JSON record to its value as
+    text, so fields of differing types lose nothing. The Avro files of a folder
+    share one schema, so their records have a column per field, with the same
+    texts; None without such files. Rejects are as in :func:`scan_tolerant`.
     """
     groups = classify_folder(spark, folder)
     avro, rejects = split_whole_avro(spark, folder, groups)
     texts = json_texts(spark, groups)
     good = one_json_object(F.col("text"))
-    found = texts.where(good).select("text")
-    if avro:
-        found = found.unionByName(scan_avro(spark, avro).select(
-            F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("text")))
-    records = found.select(F.parse_json("text").cast("map<string,string>").alias("record"))
-    return records, rejects.unionByName(json_rejects(texts, good))
+    records = texts.where(good).select(F.parse_json("text").cast("map<string,string>").alias("record"))
+    typed = scan_avro(spark, avro) if avro else None
+    if typed is not None:
+        typed = typed.select(*[value_text(f.name, f.dataType).alias(f.name) for f in typed.schema])
+    return records, typed, rejects.unionByName(json_rejects(texts, good))

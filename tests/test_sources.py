@@ -5,6 +5,7 @@ from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starforge.plans import conversion
@@ -168,3 +169,14 @@ def test_compaction_keeps_names_and_values_exactly(spark, tmp_path):
     rejects = spark.read.parquet(str(tmp_path / "out_rejects")).collect()
     assert [r.record for r in rejects] == ["not json"]
     assert sorted(pq.read_table(tmp_path / "out")["k"].to_pylist()) == ["1.5", "12345678901234567890.123", "text"]
+
+
+def test_avro_values_have_the_texts_of_json_values(spark):
+    rows = spark.sql("""SELECT * FROM VALUES
+        (1L, 1.50BD, 100BD, 'a "b"', DATE'1995-01-02', TIMESTAMP'1995-01-02 03:04:05', 1e20D, true, array(1, 2)),
+        (NULL, 100.00BD, 0BD, '', NULL, NULL, 0.1D, false, NULL), (-7L, -0.10BD, NULL, NULL, DATE'0099-01-02', TIMESTAMP'2000-01-01 00:00:00.5', NULL, NULL, array())
+        AS t(id, money, `a.b`, text, day, at, number, flag, list)""")
+    record = F.parse_json(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})).cast("map<string,string>")
+    found = rows.select(record.alias("record"), *[files.value_text(f.name, f.dataType).alias(f.name) for f in rows.schema]).collect()
+    for row in found:
+        assert row.record == {name: row[name] for name in rows.columns}
