@@ -124,41 +124,29 @@ def ingest(t: Tables, out: str) -> DataFrame:
 
     Each extract is read with its declared schema. A row is rejected when a
     declared key part is null, and a line also when its order is missing.
-    One write stages every row with its reject reason, partitioned by the
-    reason; the conformed table is then built from the accepted partition
-    (exact repeats collapse; lines keep only their current version) and
-    the quarantine from the rejected ones, so the join that finds orphans
-    runs once. Returns rows read, written and rejected per extract.
+    The keys of missing orders are found first, from keys alone, so whole
+    rows move only once, where exact repeats collapse and lines keep their
+    current version. Returns rows read, written and rejected per extract.
     """
     spark = t.spark
-    order_keys = t.src_orders.select(F.col("o_orderkey").alias("_order_key")).where(
-        F.col("_order_key").isNotNull())
+    missing = f"{out}/_missing_orders"
+    orders = t.src_orders.select(F.col("o_orderkey").alias("l_orderkey"))
+    replace_parquet(t.src_lineitem.select("l_orderkey").where("l_orderkey IS NOT NULL").distinct().join(orders, "l_orderkey", "left_anti"), missing)
+    missing = spark.read.schema("l_orderkey long").parquet(missing)
     reports = []
     for name in EXTRACTS:
         df = t[name]
-        keys = SOURCE_KEYS[name]
-        null_key = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
+        null_key = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in SOURCE_KEYS[name]])
+        accepted, rejected = df.where(~null_key), df.where(null_key).withColumn("reject_reason", F.lit("null key"))
         if name == "src_lineitem":
-            df = df.join(order_keys.withColumn("_has_order", F.lit(True)),
-                         df.l_orderkey == F.col("_order_key"), "left").drop("_order_key")
-            reason = (F.when(null_key, F.lit("null key"))
-                      .when(F.col("_has_order").isNull(), F.lit("no order")))
-            staged = df.withColumn("reject_reason", reason).drop("_has_order")
-        else:
-            staged = df.withColumn("reject_reason",
-                                   F.when(null_key, F.lit("null key")).otherwise(F.lit(None)))
-        stage_path = f"{out}/_staging/{name}"
-        replace_parquet(staged, stage_path, partition_by=["reject_reason"])
-        stored = spark.read.parquet(stage_path)
-        accepted = stored.where(F.col("reject_reason").isNull()).drop("reject_reason")
-        if name == "src_lineitem":
-            conformed = current_lines(accepted)
+            orphans = accepted.join(missing, "l_orderkey", "left_semi").withColumn("reject_reason", F.lit("no order"))
+            rejected = rejected.unionByName(orphans)
+            conformed = current_lines(accepted.join(missing, "l_orderkey", "left_anti"))
         else:
             conformed = accepted.distinct()
-        replace_parquet(conformed.select(*t[name].columns), f"{out}/{name}")
-        replace_parquet(stored.where(F.col("reject_reason").isNotNull()),
-                        f"{out}/_quarantine/{name}")
-        reports.append((name, stored.count(), spark.read.parquet(f"{out}/{name}").count(),
+        replace_parquet(conformed.select(*df.columns), f"{out}/{name}")
+        replace_parquet(rejected, f"{out}/_quarantine/{name}")
+        reports.append((name, df.count(), spark.read.parquet(f"{out}/{name}").count(),
                         spark.read.parquet(f"{out}/_quarantine/{name}").count()))
     return spark.createDataFrame(
         reports, "table_name string, rows_read bigint, rows_written bigint, rows_rejected bigint")

@@ -63,6 +63,18 @@ def test_ingest_rerun_replaces(spark, odd, tmp_path):
         "null key", "no order"}
 
 
+def test_ingest_counts_each_line_once_where_an_order_came_twice(spark, sf0001, tmp_path):
+    t = Tables(spark, sf0001)
+    for name in ("src_supplier", "src_customer", "src_part", "src_partsupp", "src_lineitem"):
+        t[name].write.parquet(f"{tmp_path}/in/{name}.parquet")
+    t.src_orders.unionByName(t.src_orders).write.parquet(f"{tmp_path}/in/src_orders.parquet")
+    found = {r.table_name: r for r in warehouse.ingest(Tables(spark, f"{tmp_path}/in"), f"{tmp_path}/out").collect()}
+    assert found["src_lineitem"].rows_read == t.src_lineitem.count()
+    # Rows are written where they end up, never in between.
+    written = {p.parent.name for p in (tmp_path / "out").glob("**/_SUCCESS") if p.parent.parent.name != "_quarantine"}
+    assert written == {*found, "_missing_orders"}
+
+
 def test_year_filter_reads_only_its_folder(spark, sf0001, tmp_path):
     out = str(tmp_path / "by_year")
     t = Tables(spark, sf0001)
