op2_near_duplicates: tell long texts apart without moving them

Symptom: shuffled data grows as the input to the power 1.31: 253 MB over 0.10 GB of documents, 2,097 MB over 0.51 GB.
Evidence: the second comparison moves whole texts, 691 MB against 36 MB on the smaller input. A digest of 1,024 bits cannot tell sets of more than about 2,300 shingles apart, so every two long texts with a shingle in common were moved and compared.
Fix: sets of more than 1,024 shingles have a second digest with a bit or more per shingle; pairs that it shows to be too different are dropped before their texts move. No similar pair is lost.
Effect: at 0.6 GB of input CPU 650 -> 820 s, shuffle 2.80 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 7.25 -> 7.25 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 169 -> 169 MB; at 6 GB of input CPU 10071 -> 4534 s, shuffle 87.39 -> 26.81 GB, spill 0.00 -> 0.00 GB, read 54.33 -> 72.46 GB, longest task 29 -> 23 s, peak JVM execution memory of a task 537 -> 352 MB; with hot keys, at 0.6 GB of input CPU 736 -> 383 s, shuffle 0.78 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 2.13 -> 2.13 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 128 -> 128 MB.

@@ -43,7 +43,7 @@ PORTIONS, MOST_PORTIONS = 4, 16
 LIST_PORTIONS = 2
 #: Sets that are compared with one leader in the same task.
 SLOT_SETS = 256
-#: Whole numbers of 64 bits in the digest of a set.
+#: Whole numbers of 64 bits in the digest of a set. A set with more elements than that many bits has a longer one besides.
 DIGEST_LONGS = 16
 
 
@@ -63,10 +63,19 @@ def shingle_sets(block: Block, values: np.ndarray | None = None) -> Iterator[np.
             yield np.zeros(0, dtype=np.uint64)
 
 
-def digest(elements: np.ndarray) -> np.ndarray:
+def digest(elements: np.ndarray, longs: int = DIGEST_LONGS) -> np.ndarray:
     """For each of the digest's bits, whether an odd number of the set's elements hash to it."""
-    odd = np.bincount((elements % np.uint64(64 * DIGEST_LONGS)).astype(np.int64), minlength=64 * DIGEST_LONGS) & 1
-    return np.packbits(odd.astype(np.uint8), bitorder="little").view(np.int64)
+    times = np.zeros(64 * longs, dtype=np.uint8)
+    # A count that starts over at 256 is odd or even as before.
+    np.add.at(times, (elements % np.uint64(64 * longs)).view(np.int64), np.uint8(1))
+    return np.packbits(times & 1, bitorder="little").view(np.int64)
+
+
+def long_digest(elements: np.ndarray) -> np.ndarray | None:
+    """A digest with a bit or more for each element of a long set, None for others; its length is a power of two."""
+    if len(elements) <= 64 * DIGEST_LONGS:
+        return None
+    return digest(elements, (1 << (len(elements) - 1).bit_length()) // 64)
 
 
 def frequent_items(docs: DataFrame) -> tuple[HashTable, np.ndarray, HashTable, np.ndarray]:
@@ -138,7 +147,7 @@ def with_sets(docs: DataFrame, frequent: tuple, prefixes: bool) -> DataFrame:
                 classes = np.minimum(classes >> np.uint64(2), np.uint64(127))
                 place = shingles.find(hashes)
                 classes[place >= 0] = np.uint64(128) + shingle_classes[place[place >= 0]]
-                sizes, groups, nodes, digests, elements = [], [], [], [], []
+                sizes, groups, nodes, digests, long_digests, elements = [], [], [], [], [], []
                 for found in shingle_sets(block, (classes << np.uint64(56)) | (hashes >> np.uint64(8))):
                     first = found[: prefix_size(len(found))]
                     size = np.uint64(len(found))
@@ -155,6 +164,7 @@ def with_sets(docs: DataFrame, frequent: tuple, prefixes: bool) -> DataFrame:
                         groups.append(group)
                         nodes.append(int(mix(np.array([mix(found).sum() + size]))[0].view(np.int64)))
                         digests.append(digest(found))
+                        long_digests.append(long_digest(found))
                 if prefixes:
                     lengths = [len(e) for e in elements]
                     columns = [
@@ -172,13 +182,15 @@ def with_sets(docs: DataFrame, frequent: tuple, prefixes: bool) -> DataFrame:
                         rows.column("key"),
                         *(pa.array(x, pa.int64()) for x in (sizes, groups, nodes)),
                         pa.ListArray.from_arrays(ends, pa.array(np.concatenate(digests))),
+                        pa.array(long_digests, pa.list_(pa.int64())),
                     ]
-                    yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "key", "size", "group", "node", "digest"])
+                    names = ["doc_id", "key", "size", "group", "node", "digest", "long_digest"]
+                    yield pa.RecordBatch.from_arrays(columns, names=names)
 
     if prefixes:
         return docs.select("text").mapInArrow(sets, "element long, group long, size int, place int")
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(sets, f"doc_id {kind}, key long, size long, group long, node long, digest array<long>")
+    return docs.mapInArrow(sets, f"doc_id {kind}, key long, size long, group long, node long, digest array<long>, long_digest array<long>")
 
 
 def possible(size: str, place: str, other_size: str, other_place: str) -> Column:
@@ -198,6 +210,28 @@ def alike(size: str, bits: str, other_size: str, other_bits: str) -> Column:
     return (OF + SIMILAR) * apart <= (OF - SIMILAR) * (F.col(size) + F.col(other_size))
 
 
+def without_far(pairs: DataFrame, long_sets: DataFrame) -> DataFrame:
+    """Drop the ``pairs`` (``leader``, ``node``) of long sets that cannot be similar by their long digests.
+
+    ``long_sets`` has ``node``, ``size`` and ``long_digest``. The short digest
+    has too few bits to tell such sets apart, and their texts are the longest to move.
+    """
+    leaders = long_sets.select(F.col("node").alias("leader"), F.col("size").alias("other_size"), F.col("long_digest").alias("other_digest"))
+    bits, other = F.col("long_digest"), F.col("other_digest")
+    length = F.least(F.size(bits), F.size(other))
+
+    # Sets of similar size have digests of one length, or one twice as long, whose halves together make the shorter one.
+    def folded(digest: Column, i: Column) -> Column:
+        return F.when(F.size(digest) > length, digest[i].bitwiseXOR(digest[i + length])).otherwise(digest[i])
+
+    apart = F.aggregate(
+        F.sequence(F.lit(0), length - 1), F.lit(0), lambda sum_, i: sum_ + F.bit_count(folded(bits, i).bitwiseXOR(folded(other, i)))
+    )
+    near = (OF + SIMILAR) * apart <= (OF - SIMILAR) * (F.col("size") + F.col("other_size"))
+    known = pairs.join(long_sets, "node", "left").join(leaders, "leader", "left")
+    return known.filter(F.when(bits.isNotNull() & other.isNotNull(), near).otherwise(F.lit(True))).select("leader", "node")
+
+
 def compare(docs: DataFrame, pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Compare the whole sets of all ``pairs`` (``leader``, ``node``) and return those that are similar enough.
 
@@ -269,9 +303,11 @@ def _linked(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("key"))
     frequent = frequent_items(docs)
     rows = with_sets(docs, frequent, prefixes=False).checkpoint()
-    of_node = [F.first(c).alias(c) for c in ("size", "digest")]
+    of_node = [F.first(c).alias(c) for c in ("size", "digest", "long_digest")]
     nodes = rows.filter("size > 0").groupBy("group", "node").agg(*of_node, F.min("key").alias("key")).checkpoint()
     texts = nodes.select("node", "key")
+    long_sets = nodes.filter("long_digest is not null").select("node", "size", "long_digest")
+    nodes = nodes.drop("long_digest")
 
     # Elements that the same groups hold are one list: its pairs meet once, at the first place of each group.
     by_element, hashed = Window.partitionBy("element"), F.xxhash64("group")
@@ -316,7 +352,7 @@ def _linked(docs: DataFrame) -> DataFrame:
         .select(F.col("other_node").alias("leader"), "node")
         .distinct()
     )
-    links = compare(docs, near.checkpoint(), texts)
+    links = compare(docs, without_far(near, long_sets).checkpoint(), texts)
     classes = components(links)
 
     # What the leaders left apart: every pair of two classes that can be similar still.
@@ -337,7 +373,7 @@ def _linked(docs: DataFrame) -> DataFrame:
         .select(F.col("other_node").alias("leader"), "node")
         .distinct()
     )
-    more = compare(docs, rest.checkpoint(), texts)
+    more = compare(docs, without_far(rest, long_sets).checkpoint(), texts)
     classes = components(links.unionAll(more))
 
     named = rows.join(classes, "node", "left").withColumn(

@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from starforge.llm import near_duplicates
 from starforge.llm.components import components
 from starforge.llm.near_duplicates import link_documents, one_of_each_class
 from starforge.sources.tables import Tables
@@ -68,6 +69,18 @@ def test_chains_of_edited_copies(spark):
     assert got(docs.limit(0)) == []
 
 
+def test_long_texts_that_share_a_part_are_not_moved_to_be_compared(spark, monkeypatch):
+    words = [f"w{i}" for i in range(4050)]
+    longer = words + [f"x{i}" for i in range(200)]
+    half = words[:2000] + [f"y{i}" for i in range(2100)]
+    rows = [(1, " ".join(words)), (2, " ".join(longer)), (3, " ".join(half)), (3, " ".join(half)), (4, None), (None, " ".join(half[::-1]))]
+    compared, compare = [], near_duplicates.compare
+    monkeypatch.setattr(near_duplicates, "compare", lambda docs, pairs, texts: compared.append(pairs.count()) or compare(docs, pairs, texts))
+    assert got(spark.createDataFrame(rows, "doc_id long, text string")) == plain(rows)
+    # Only the first two are near copies. Their digests differ in length.
+    assert sum(compared) == 1
+
+
 def test_one_document_of_each_class_stays_without_ids(spark):
     texts = [" ".join(f"w{i}x{k}" for k in range(9)) for i in range(5)]
     rows = [(None, t, "x") for t in texts] + [(None, texts[0].upper(), "y"), (7, texts[1], "z"), (None, None, "x"), (8, "", "x")]
